@@ -73,7 +73,7 @@ def hour_of(c: ColumnOrName) -> Column:
 
 def day_first_date(c: ColumnOrName) -> Column:
     """Parse ``dd/MM/yyyy`` text strictly; other shapes and impossible days give null."""
-    return F.try_to_date(_col(c), F.lit("dd/MM/yyyy"))
+    return F.try_to_date(_col(c), "dd/MM/yyyy")
 
 
 def round_half_up(c: ColumnOrName, digits: int = 2) -> Column:
