@@ -9,6 +9,7 @@ readable for inspection.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from datetime import datetime
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from lakekit.operators.quality import audit_contract, expect_fresh, expect_schema, expect_unique
 from lakekit.sources.files import create_table_from_files, import_files
-from lakekit.sources.store import table_exists, table_path
+from lakekit.sources.history import TableHistory
+from lakekit.sources.store import table_path
 from lakekit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -82,6 +84,12 @@ def publish_if_passed(
     return passed, report
 
 
+def files_fingerprint(spark: SparkSession, source: str) -> str:
+    """A stable id for the set of files under ``source`` (their sorted paths)."""
+    files = sorted(spark.read.parquet(source).inputFiles())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+
+
 def trip_amount_data_product(
     spark: SparkSession,
     data_dir: str,
@@ -92,17 +100,26 @@ def trip_amount_data_product(
 ) -> DataFrame:
     """Import trips, compute daily stats, stage, audit and publish ``amountStatsTable``.
 
-    Returns the computed rows whether or not they were published.
+    The trip files are imported into the input table ``tripsTable`` as one
+    load whose id is the files' fingerprint, so importing the same files
+    again adds nothing; the table is created from the files' schema when
+    missing. Returns the computed rows whether or not they were published.
+    Without ``root`` the product lives in the warehouse under a folder named
+    after the source location.
     """
     source = f"{data_dir.rstrip('/')}/yellow_trips.parquet"
-    trips_table = table_path(spark, "tripsTable", root)
-    if not table_exists(spark, trips_table):
-        create_table_from_files(spark, trips_table, source)
-    imported = import_files(spark, trips_table, source)
-    staged_path = table_path(spark, "amountStatsTable_staged", root)
+    if root is None:
+        root = table_path(spark, f"trip_amount_product/{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+    history = TableHistory(spark, root)
+    files = spark.read.parquet(source)
+    history.write_audit_publish(
+        "tripsTable", files, [], "APPEND", load_id=files_fingerprint(spark, source), job_id="import_trips"
+    )
+    imported = history.read("tripsTable", with_seq=False)
+    staged_path = f"{root}/amountStatsTable_staged"
     daily_amount_stats(imported).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    publish_if_passed(staged, table_path(spark, "amountStatsTable", root), contract, now, trip_date)
+    publish_if_passed(staged, f"{root}/amountStatsTable", contract, now, trip_date)
     return staged
 
 

@@ -1,0 +1,66 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+
+import duckdb
+
+
+def duck(tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(tables_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.replace(tzinfo=None) - (v.utcoffset() or timedelta(0))
+        return v.isoformat()
+    if isinstance(v, date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if x is None else (1, repr(round(x, 6)) if isinstance(x, float) else repr(x)) for x in row)
+
+
+def _close(a, b):
+    numbers = (float, int)
+    if isinstance(a, numbers) and isinstance(b, numbers) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
+    s = [tuple(_norm(v) for v in r) for r in spark_rows]
+    d = [tuple(_norm(v) for v in r) for r in duck_rows]
+    if not ordered:
+        s, d = sorted(s, key=_key), sorted(d, key=_key)
+    assert len(s) == len(d), f"row count {len(s)} vs {len(d)}"
+    for a, b in zip(s, d):
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"spark={a} duckdb={b}"
+
+
+def check(df, tables_dir: str, sql: str):
+    """Collect ``df`` and assert it equals the DuckDB result of ``sql`` as a multiset."""
+    rows = [tuple(r) for r in df.collect()]
+    expected = duck(tables_dir).execute(sql).fetchall()
+    assert_same_rows(rows, expected)
+    return rows
