@@ -5,7 +5,7 @@ The model predicts ``tips`` from three population z-scored features
 least-squares fit comes from one aggregate of centred second moments; the
 stored, reloadable model used for predictions is an MLlib pipeline, and an
 iterative L-BFGS fit serves training sets too large for a one-pass solve.
-As in the source workflow, the scaler is fitted on all cleaned rows before
+The scaler is fitted on all cleaned rows before
 the split; least-squares predictions are unaffected by that choice.
 """
 

@@ -9,13 +9,14 @@ the batch touched:
   unparseable rows;
 * ``purchase_sessions`` and ``ecommerce_metrics_base`` (the hourly brand
   funnel) are recomputed for the hours the batch touched, late hours
-  included, from the clean table pruned to those hours;
+  included, from the clean table pruned to those hours, and merged into
+  their day partitions;
 * ``metrics_orders`` (per brand over all time) is recomputed for the brand
   buckets the batch touched from a compact state table of per (brand,
   session, load) partial sums, so distinct sessions stay exact across drops
   without rescanning raw events.
 
-Every write replaces exactly the partitions it owns (keyed by load id, hour
+Every write replaces exactly the partitions it owns (keyed by load id, day
 or brand bucket), so a replayed batch or a restart after a failure leaves
 the same tables as a single clean run: the stream's checkpoint gives
 at-least-once delivery and idempotent writes make the effect exactly once.
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,7 @@ from lakekit.plans.commerce import (
     quarantined_events,
 )
 from lakekit.functions import ratio
+from lakekit.session import cut_lineage
 from lakekit.sources.files import check_schema
 
 log = logging.getLogger(__name__)
@@ -65,6 +68,10 @@ def _hour_key(c) -> F.Column:
     return F.date_format(c, "yyyyMMddHH")
 
 
+def _day_key(c) -> F.Column:
+    return F.date_format(c, "yyyyMMdd")
+
+
 def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
     return T.StructType(list(schema.fields) + list(fields))
 
@@ -81,6 +88,7 @@ CLEAN_SCHEMA = T.StructType(
     ]
 )
 HOUR_KEY = T.StructField("hour_key", T.StringType())
+DAY_KEY = T.StructField("day_key", T.StringType())
 LOAD_ID = T.StructField("load_id", T.LongType())
 BUCKET = T.StructField("brand_bucket", T.IntegerType())
 
@@ -199,7 +207,14 @@ class EventIngest:
 
 
 class ClickstreamRefresh(EventIngest):
-    """Ingest drops and keep the cleaned events, purchase sessions, brand metrics and funnel current."""
+    """Ingest drops and keep the cleaned events, purchase sessions, brand metrics and funnel current.
+
+    Hourly results are stored in day partitions: a batch recomputes only the
+    hours it touched and merges them with the untouched hours of the same
+    days, so it rewrites a few day partitions rather than one file per hour.
+    The merge reads the partitions it replaces, so it is cut from its
+    lineage in the session's checkpoint folder first.
+    """
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.ingest(batch, batch_id)
@@ -207,21 +222,19 @@ class ClickstreamRefresh(EventIngest):
             return
         load = F.lit(batch_id).cast("bigint")
         clean = clean_events(stored)
-        self._overwrite(
-            clean.withColumn("hour_key", _hour_key("event_hour")).withColumn("load_id", load),
-            "ecommerce_clean",
-            ["hour_key", "load_id"],
+        (
+            clean.withColumn("hour_key", _hour_key("event_hour"))
+            .repartition("hour_key")
+            .write.mode("overwrite")
+            .partitionBy("hour_key")
+            .parquet(self.path(f"ecommerce_clean/load_id={batch_id}"))
         )
         self._overwrite(quarantined_events(stored).withColumn("load_id", load), "ecommerce_quarantine", ["load_id"])
         hours = [r["k"] for r in clean.select(_hour_key("event_hour").alias("k")).distinct().collect()]
         if hours:
             touched = self.clean().where(F.col("hour_key").isin(hours))
-            self._overwrite(
-                purchase_sessions_of(touched).withColumn("hour_key", _hour_key("event_hour")), "purchase_sessions", ["hour_key"]
-            )
-            self._overwrite(
-                funnel_metrics(touched).withColumn("hour_key", _hour_key("event_hour")), "ecommerce_metrics_base", ["hour_key"]
-            )
+            self._merge_hours(purchase_sessions_of(touched), "purchase_sessions", PURCHASE_SCHEMA, hours)
+            self._merge_hours(funnel_metrics(touched), "ecommerce_metrics_base", FUNNEL_SCHEMA, hours)
         purchases = clean.where(F.col("event_type") == F.lit("purchase"))
         partials = purchases.groupBy("brand", "user_session").agg(
             F.count("product_id").alias("products"),
@@ -241,14 +254,26 @@ class ClickstreamRefresh(EventIngest):
             )
             self._overwrite(metrics, "metrics_orders", ["brand_bucket"])
 
+    def _merge_hours(self, recomputed: DataFrame, name: str, schema: T.StructType, hours: list[str]) -> None:
+        """Replace the touched hours of ``name`` by ``recomputed``, keeping the other hours of those days."""
+        days = sorted({h[:8] for h in hours})
+        fresh = recomputed.select(*schema.fieldNames()).withColumn("day_key", _day_key("event_hour"))
+        try:
+            old = self.spark.read.schema(_with(schema, DAY_KEY)).parquet(self.path(name)).where(F.col("day_key").isin(days))
+            kept = old.where(~_hour_key("event_hour").isin(hours))
+            merged = cut_lineage(kept.unionByName(fresh))
+        except AnalysisException:
+            merged = fresh
+        self._overwrite(merged, name, ["day_key"])
+
     def clean(self) -> DataFrame:
-        return self.spark.read.schema(_with(CLEAN_SCHEMA, HOUR_KEY, LOAD_ID)).parquet(self.path("ecommerce_clean"))
+        return self.spark.read.schema(_with(CLEAN_SCHEMA, LOAD_ID, HOUR_KEY)).parquet(self.path("ecommerce_clean"))
 
     def purchase_sessions(self) -> DataFrame:
-        return self.spark.read.schema(_with(PURCHASE_SCHEMA, HOUR_KEY)).parquet(self.path("purchase_sessions")).drop("hour_key")
+        return self.spark.read.schema(_with(PURCHASE_SCHEMA, DAY_KEY)).parquet(self.path("purchase_sessions")).drop("day_key")
 
     def funnel(self) -> DataFrame:
-        return self.spark.read.schema(_with(FUNNEL_SCHEMA, HOUR_KEY)).parquet(self.path("ecommerce_metrics_base")).drop("hour_key")
+        return self.spark.read.schema(_with(FUNNEL_SCHEMA, DAY_KEY)).parquet(self.path("ecommerce_metrics_base")).drop("day_key")
 
     def brand_metrics(self) -> DataFrame:
         return self.spark.read.schema(_with(METRICS_SCHEMA, BUCKET)).parquet(self.path("metrics_orders")).drop("brand_bucket")

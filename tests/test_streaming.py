@@ -10,7 +10,7 @@ from lakekit.plans.commerce import BRAND_ORDER_METRICS_SQL, HOURLY_BRAND_FUNNEL_
 from lakekit.plans.data_product import TRIP_AMOUNT_DATA_PRODUCT_SQL
 from lakekit.streaming.clickstream import ClickstreamRefresh, EventIngest
 from lakekit.streaming.data_product import AmountStatsRefresh
-from tests.oracle import check
+from tests.sql_check import check
 
 
 def _write_drops(spark, sf, table, folder, ks, drops=3):
