@@ -35,7 +35,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakekit.plans.commerce import (
     MONEY,
     approx_hourly_brand_sessions_of,
+    brand_daily_funnel_of,
     clean_events,
+    daily_kpis_of,
     funnel_metrics,
     hourly_kpis_of,
     purchase_sessions_of,
@@ -279,8 +281,17 @@ class ClickstreamRefresh(EventIngest):
         return self.spark.read.schema(_with(METRICS_SCHEMA, BUCKET)).parquet(self.path("metrics_orders")).drop("brand_bucket")
 
     def hourly_kpis(self) -> DataFrame:
+        """Hourly dashboard totals over everything received so far."""
         return hourly_kpis_of(self.funnel())
 
+    def daily_kpis(self) -> DataFrame:
+        """Daily revenue, orders, visitors and conversion over everything received so far."""
+        return daily_kpis_of(self.funnel())
+
+    def brand_daily_funnel(self) -> DataFrame:
+        """Per day and brand funnel over everything received so far."""
+        return brand_daily_funnel_of(self.funnel())
+
 
 APPROX_SCHEMA = T.StructType(
     [
