@@ -128,8 +128,7 @@ def funnel_metrics(clean: DataFrame) -> DataFrame:
 
 def hourly_brand_funnel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The dashboards' base table; replaces table ``ecommerce_metrics_base``."""
-    result = materialize(funnel_metrics(_clean(spark, data_dir)), "ecommerce_metrics_base", root=root)
-    return result.orderBy("event_hour", "brand")
+    return materialize(funnel_metrics(_clean(spark, data_dir)), "ecommerce_metrics_base", root=root)
 
 
 def daily_kpis_of(funnel: DataFrame) -> DataFrame:
