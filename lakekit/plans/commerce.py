@@ -100,14 +100,13 @@ def funnel_metrics(clean: DataFrame) -> DataFrame:
     """Hourly funnel per brand: views, sessions, ordering sessions, products bought, revenue.
 
     ``orders`` counts the group's sessions that bought any brand in the same
-    hour. Rows are clustered once by ``(event_hour, user_session)``: the
-    per-session pre-aggregation and the window that spreads a session's
-    purchase flag to all its brands both reuse that clustering, so the raw
-    events are shuffled once and only the compact per-session rows are
-    shuffled again by ``(event_hour, brand)``.
+    hour. Events are first reduced to one row per (hour, session, brand)
+    with map-side partial aggregation, so a hot session, the null session or
+    a hot brand collapses before anything is shuffled; the window that
+    spreads a session's purchase flag to all its brands and the final
+    per-brand aggregate only move those compact rows.
     """
-    by_session = clean.repartition("event_hour", "user_session")
-    per_session = by_session.groupBy("event_hour", "user_session", "brand").agg(
+    per_session = clean.groupBy("event_hour", "user_session", "brand").agg(
         F.count_if(_is("view")).alias("views"),
         F.count_if(_is("purchase")).alias("purchases"),
         F.sum(F.when(_is("purchase"), F.col("price").cast(MONEY))).alias("revenue"),

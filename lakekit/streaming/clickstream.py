@@ -64,6 +64,8 @@ EVENT_SCHEMA = T.StructType(
 
 # Brand state and metrics are spread over this many buckets; a batch rewrites only the buckets it touches.
 BRAND_BUCKETS = 64
+# Tasks that may write one hour of a batch's cleaned events.
+WRITERS_PER_HOUR = 4
 
 
 def _hour_key(c) -> F.Column:
@@ -224,9 +226,12 @@ class ClickstreamRefresh(EventIngest):
             return
         load = F.lit(batch_id).cast("bigint")
         clean = clean_events(stored)
+        # Each hour is written by at most WRITERS_PER_HOUR tasks, so a hot hour is spread out
+        # while a quiet hour still gets few files.
+        spread = F.pmod(F.xxhash64("user_session", "product_id", "user_id"), F.lit(WRITERS_PER_HOUR))
         (
             clean.withColumn("hour_key", _hour_key("event_hour"))
-            .repartition("hour_key")
+            .repartition("hour_key", spread)
             .write.mode("overwrite")
             .partitionBy("hour_key")
             .parquet(self.path(f"ecommerce_clean/load_id={batch_id}"))

@@ -35,7 +35,10 @@ def test_full_join_after_cleaning_plans_as_broadcast_left_join(spark, sf):
     assert "BroadcastHashJoin" in plan and "FullOuter" not in plan
 
 
-def test_funnel_shuffles_raw_events_once(spark, sf):
+def test_funnel_reduces_before_every_shuffle(spark, sf):
     plan = _plan(commerce.funnel_metrics(commerce.clean_events(spark.read.parquet(f"{sf}/shop_events.parquet"))))
-    assert plan.count("Exchange hashpartitioning(event_hour") == 2
+    assert plan.count("Exchange hashpartitioning(event_hour") == 3
+    assert "RoundRobinPartitioning" not in plan
+    first_exchange = plan.rindex("Exchange hashpartitioning(event_hour")
+    assert "HashAggregate(keys=[event_hour" in plan[first_exchange:]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
