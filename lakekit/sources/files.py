@@ -57,3 +57,22 @@ def import_files(spark: SparkSession, table: str, files: str | list[str]) -> Dat
         check_schema(target, spark.read.parquet(path).schema, f"file {path}")
     spark.read.schema(target).parquet(*paths).write.mode("append").parquet(table)
     return spark.read.parquet(table)
+
+
+def binary_files(spark: SparkSession, folder: str, pattern: str = "*", content: bool = True) -> DataFrame:
+    """List the files under ``folder`` matching ``pattern``: ``path, modificationTime, length[, content]``.
+
+    Uses Spark's ``binaryFile`` source, searching sub-folders; without
+    ``content`` only the listing is read, so manifests never load the bytes.
+    The result has the same columns as a stored table of uploaded files.
+    Spark's file scan skips zero-length files, so empty uploads do not
+    appear here; a stored table of uploads keeps them as empty content.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    columns = ["path", "modificationTime", "length"] + (["content"] if content else [])
+    return files.select(*columns)

@@ -221,3 +221,30 @@ def test_qa_table_one_row_per_distinct_answer_and_no_tagless_questions(spark):
     assert [(r["question_id"], r["answer_text"], r["tags"]) for r in rows] == [(1, "a", ["x", "y"]), (1, "b", ["x", "y"])]
     ids = [r["passage_id"] for r in passages_of(qa).collect()]
     assert len(set(ids)) == 2
+
+
+def test_binary_files_round_trip_into_the_manifest(spark, scratch_dir):
+    from lakekit.plans.filings import documents_to_text, manifest_columns
+    from lakekit.sources.files import binary_files
+
+    # Made-up report files for the test.
+    os.makedirs(os.path.join(scratch_dir, "drop_1"))
+    texts = {
+        "2023 Q2 ABCD.pdf": "# A\n| Net income | Q2 2023 | 1,000 |\nForward-Looking Statements\nlater",
+        "2022 Q1 abcd.pdf": "Forward-Looking Statements only",
+        "2021 Q3 abcd.pdf": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(scratch_dir, "drop_1", name), "w", encoding="utf-8") as f:
+            f.write(text)
+    with open(os.path.join(scratch_dir, "drop_1", "notes.txt"), "w") as f:
+        f.write("not a report")
+    companies = spark.createDataFrame([("abcd", "Abcd Corp.")], "ticker string, company string")
+    files = binary_files(spark, scratch_dir, "*.pdf")
+    docs = manifest_columns(files, companies)
+    rows = {r["stem"]: r for r in documents_to_text(docs, lambda b: bytes(b).decode("utf-8")).collect()}
+    # The empty file is skipped by Spark's file scan.
+    assert set(rows) == {"2023_q2_abcd", "2022_q1_abcd"}
+    assert rows["2023_q2_abcd"]["markdown_text"] == "# A\n| Net income | Q2 2023 | 1,000 |\n"
+    assert rows["2022_q1_abcd"]["markdown_text"] == "" and rows["2022_q1_abcd"]["year"] == 2022
+    assert binary_files(spark, scratch_dir, "*.pdf", content=False).columns == ["path", "modificationTime", "length"]
