@@ -1,0 +1 @@
+"""Reading tables and files, stored tables, and audited table history."""

@@ -178,3 +178,19 @@ def test_pca_projection_matches_numpy(spark, sf):
             a, b = got[r["passage_id"]][j], ref[i, j]
             sign = 1 if np.dot(ref[:, j], [got[x["passage_id"]][j] for x in rows]) >= 0 else -1
             assert math.isclose(a, sign * b, rel_tol=1e-6, abs_tol=1e-6 * np.abs(ref[:, j]).max())
+
+
+def test_approximate_sessions_are_close_to_exact(spark, sf):
+    from lakekit.plans import commerce
+
+    clean = commerce.clean_events(spark.read.parquet(f"{sf}/shop_events.parquet"))
+    approx = commerce.approx_hourly_brand_sessions_of(clean)
+    exact = clean.groupBy("event_hour", "brand").agg(F.count_distinct("user_session").alias("exact"), F.count(F.lit(1)).alias("rows"))
+    rows = approx.join(exact, [approx.event_hour.eqNullSafe(exact.event_hour), approx.brand.eqNullSafe(exact.brand)]).collect()
+    assert len(rows) == exact.count()
+    assert all(r["events"] == r["rows"] for r in rows)
+    small = [r for r in rows if r["exact"] < 10]
+    assert all(abs(r["sessions_approx"] - r["exact"]) <= 1 for r in small)
+    large = [r for r in rows if r["exact"] >= 10]
+    within = [abs(r["sessions_approx"] - r["exact"]) <= 0.05 * r["exact"] for r in large]
+    assert not within or sum(within) >= 0.95 * len(within)
