@@ -79,16 +79,25 @@ def row_width(schema: T.StructType) -> int:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and an estimated ``size_gib`` (rounded to 3 decimals).
+    """One row: ``row_count`` and the stored ``size_gib`` of those rows (rounded to 3 decimals).
 
-    The count is a single aggregate; the size multiplies it by the estimated
-    width of the schema, so it costs no extra pass.
+    For a file scan the size is the byte length of the files it reads,
+    scaled by the share of their rows that ``df`` keeps: file lengths come
+    from a listing that never reads contents, and the files' total row count
+    from Parquet footers. For other DataFrames the size is estimated from
+    the schema's value widths.
     """
-    width = row_width(df.schema)
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        "row_count",
-        F.round(F.col("row_count") * F.lit(width) / F.lit(float(1024**3)), 3).alias("size_gib"),
-    )
+    spark = df.sparkSession
+    files = df.inputFiles()
+    row_count = df.count()
+    if files and row_count:
+        listing = spark.read.format("binaryFile").load(files).select("length")
+        stored_bytes = listing.agg(F.sum("length")).first()[0] or 0
+        stored_rows = spark.read.parquet(*files).count()
+        size = stored_bytes * row_count / stored_rows / 1024**3 if stored_rows else 0.0
+    else:
+        size = row_count * row_width(df.schema) / 1024**3
+    return spark.createDataFrame([(row_count, round(size, 3))], "row_count bigint, size_gib double")
 
 
 def log_profile(df: DataFrame, name: str) -> tuple[int, float]:

@@ -248,3 +248,14 @@ def test_binary_files_round_trip_into_the_manifest(spark, scratch_dir):
     assert rows["2023_q2_abcd"]["markdown_text"] == "# A\n| Net income | Q2 2023 | 1,000 |\n"
     assert rows["2022_q1_abcd"]["markdown_text"] == "" and rows["2022_q1_abcd"]["year"] == 2022
     assert binary_files(spark, scratch_dir, "*.pdf", content=False).columns == ["path", "modificationTime", "length"]
+
+
+def test_trip_table_profile_counts_window_rows(spark, sf):
+    from lakekit.plans import trips
+    from tests.sql_check import duck
+
+    row = trips.trip_table_profile(spark, sf).first()
+    assert row["row_count"] == duck(sf).execute(trips.TRIP_TABLE_PROFILE_ROWS_SQL).fetchone()[0]
+    assert row["size_gib"] >= 0
+    empty = trips.trip_table_profile(spark, sf, "2030-01-01T00:00:00Z", "2030-02-01T00:00:00Z").first()
+    assert (empty["row_count"], empty["size_gib"]) == (0, 0.0)
