@@ -215,6 +215,8 @@ class TableHistory:
             visible = self.visible_loads(table, seq)
         if not visible:
             schema = self.table_schema(table)
+            if schema is None:
+                raise HistoryError(f"table {table!r} has never been written under {self.root}")
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("load_seq", F.lit(None).cast("bigint")) if with_seq else empty
         # Only the visible load folders are listed and scanned; the load id of

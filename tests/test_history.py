@@ -87,3 +87,8 @@ def test_condition_guard_fails_the_child_step(spark):
         runs.child_rows(parent, 2)
     assert runs.child_rows(parent.withColumn("run_id", F.lit(3)), 2).first()["time_ns"] == 2
     assert condition("run_id <= 4").rule == "run_id <= 4"
+
+
+def test_unknown_table_fails_clearly(spark, scratch_dir):
+    with pytest.raises(HistoryError):
+        TableHistory(spark, scratch_dir).read("missing")
