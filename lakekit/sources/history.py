@@ -14,8 +14,7 @@ number ``N`` is its last published ``REPLACE`` (or ``RESTORE``) up to ``N``
 plus the published ``APPEND`` loads after it. A failed audit is committed
 with status ``failed`` (its data stays readable by load id for inspection);
 a step that crashes commits nothing. Reading a state resolves the short log
-on the driver, then scans only the visible ``load_id`` partitions, which
-Spark prunes from the folder listing.
+on the driver, then lists and scans only the folders of the visible loads.
 """
 
 from __future__ import annotations
