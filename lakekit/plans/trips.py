@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions import log10_positive, minutes_between
-from lakekit.operators.quality import condition, no_nulls, quality_gate, run_checks
+from lakekit.operators.quality import Check, condition, no_nulls, quality_gate, run_checks
 from lakekit.operators.relational import enrich_with_zones, top_k
 from lakekit.operators.statistics import correlation_matrix, value_range
 from lakekit.sources.store import materialize
@@ -274,8 +274,8 @@ TRIP_REPORT_NOT_NULL = ("pickup_datetime", "on_scene_datetime", "PULocationID",
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard checks over the raw trip table, one report row per check.
 
-    Null and condition checks plus the unknown-zone count share one
-    aggregate over the trips (the zone table joins as a broadcast dimension);
+    Null, condition and unknown-zone checks share one aggregate over the
+    trips (the zone table joins as a broadcast dimension);
     duplicate rows need a distinct count over all columns, which Spark
     de-duplicates map-side before shuffling.
     """
@@ -285,13 +285,8 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marked = trips.join(zones, trips["PULocationID"] == zones["__zone"], "left")
     checks = [no_nulls(c) for c in TRIP_REPORT_NOT_NULL] + [condition(t) for t in TRIP_REPORT_CONDITIONS]
+    checks.append(Check("unknown_zone", "PULocationID", lambda df: F.count_if(F.col("__known").isNull())))
     main = run_checks(marked, checks)
-    unknown = marked.agg(F.count_if(F.col("__known").isNull()).alias("n")).select(
-        F.lit("unknown_zone").alias("rule"),
-        F.lit("PULocationID").alias("column"),
-        F.col("n").cast("string").alias("observed"),
-        (F.col("n") == 0).alias("passed"),
-    )
     duplicates = spark.sql(
         "SELECT (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n",
         t=trips,
@@ -301,7 +296,7 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").cast("string").alias("observed"),
         (F.col("n") == 0).alias("passed"),
     )
-    return main.unionByName(unknown).unionByName(duplicates)
+    return main.unionByName(duplicates)
 
 
 CORRELATION_COLUMNS = [
