@@ -137,7 +137,7 @@ def trip_table_profile(
     start: Instant = "2022-12-15T05:00:00+00:00",
     end: Instant = "2023-01-01T05:00:00+00:00",
 ) -> DataFrame:
-    """Row count and estimated stored GiB of the windowed trip scan."""
+    """Row count and stored GiB (from file lengths) of the windowed trip scan."""
     return table_profile(windowed_trips(spark, data_dir, start, end, TRIP_COLUMNS))
 
 
@@ -260,7 +260,7 @@ def zone_trip_summary(
     )
 
 
-# Conditions of the raw trip report: (rule text, floating columns it compares).
+# Row conditions of the raw trip report, as SQL text; NaN in a compared column breaks them.
 TRIP_REPORT_CONDITIONS = (
     "dropoff_datetime >= pickup_datetime",
     "on_scene_datetime >= request_datetime",
