@@ -25,6 +25,7 @@ at-least-once delivery and idempotent writes make the effect exactly once.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +65,8 @@ EVENT_SCHEMA = T.StructType(
 
 # Brand state and metrics are spread over this many buckets; a batch rewrites only the buckets it touches.
 BRAND_BUCKETS = 64
-# Tasks that may write one hour of a batch's cleaned events.
-WRITERS_PER_HOUR = 4
+# Target rows per file when writing one hour of a batch's cleaned events.
+ROWS_PER_FILE = 1_000_000
 
 
 def _hour_key(c) -> F.Column:
@@ -226,18 +227,21 @@ class ClickstreamRefresh(EventIngest):
             return
         load = F.lit(batch_id).cast("bigint")
         clean = clean_events(stored)
-        # Each hour is written by at most WRITERS_PER_HOUR tasks, so a hot hour is spread out
-        # while a quiet hour still gets few files.
-        spread = F.pmod(F.xxhash64("user_session", "product_id", "user_id"), F.lit(WRITERS_PER_HOUR))
-        (
-            clean.withColumn("hour_key", _hour_key("event_hour"))
-            .repartition("hour_key", spread)
-            .write.mode("overwrite")
-            .partitionBy("hour_key")
-            .parquet(self.path(f"ecommerce_clean/load_id={batch_id}"))
-        )
+        # Rows per touched hour (one entry per hour) size the writers: a quiet hour gets one
+        # file, a hot hour as many writers as its rows need.
+        counts = {r["k"]: r["n"] for r in clean.groupBy(_hour_key("event_hour").alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        hours = list(counts)
+        if hours:
+            writers = F.create_map(*[x for h, n in counts.items() for x in (F.lit(h), F.lit(max(1, math.ceil(n / ROWS_PER_FILE))))])
+            keyed = clean.withColumn("hour_key", _hour_key("event_hour"))
+            spread = F.pmod(F.xxhash64("user_session", "product_id", "user_id"), writers[F.col("hour_key")])
+            (
+                keyed.repartition("hour_key", spread)
+                .write.mode("overwrite")
+                .partitionBy("hour_key")
+                .parquet(self.path(f"ecommerce_clean/load_id={batch_id}"))
+            )
         self._overwrite(quarantined_events(stored).withColumn("load_id", load), "ecommerce_quarantine", ["load_id"])
-        hours = [r["k"] for r in clean.select(_hour_key("event_hour").alias("k")).distinct().collect()]
         if hours:
             touched = self.clean().where(F.col("hour_key").isin(hours))
             self._merge_hours(purchase_sessions_of(touched), "purchase_sessions", PURCHASE_SCHEMA, hours)
