@@ -319,29 +319,32 @@ def start_approx_hourly_sessions(
 
     A native streaming aggregation keeps one fixed-size HyperLogLog++ sketch
     and one counter per (hour, brand) in the state store; late rows still
-    update their old hour. Each micro-batch's updated groups are merged into
-    ``<root>/approx_hourly_sessions``, replacing only the touched hours.
+    update their old hour. Each micro-batch's updated groups replace their
+    old rows in ``<root>/approx_hourly_sessions``, stored in day partitions
+    so a batch rewrites only the days it touched.
     """
     path = f"{root.rstrip('/')}/approx_hourly_sessions"
-    table_schema = _with(APPROX_SCHEMA, HOUR_KEY)
+    table_schema = _with(APPROX_SCHEMA, DAY_KEY)
     stream = spark.readStream.schema(EVENT_SCHEMA).parquet(source)
     sketches = approx_hourly_brand_sessions_of(clean_events(stream))
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        keyed = updated.withColumn("hour_key", _hour_key("event_hour"))
-        hours = [r["hour_key"] for r in keyed.select("hour_key").distinct().collect()]
-        if not hours:
+        keyed = updated.withColumn("day_key", _day_key("event_hour"))
+        days = [r["day_key"] for r in keyed.select("day_key").distinct().collect()]
+        if not days:
             return
         try:
-            old = spark.read.schema(table_schema).parquet(path).where(F.col("hour_key").isin(hours))
-            kept = old.join(keyed.select("event_hour", "brand"), ["event_hour", "brand"], "left_anti")
-        except Exception:
-            kept = spark.createDataFrame([], table_schema)
-        merged = kept.unionByName(keyed.select(*table_schema.fieldNames()))
-        # The merge reads the partitions it replaces, so it is materialised first.
-        merged = merged.checkpoint(eager=True)
-        merged.repartition("hour_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "hour_key"
+            old = spark.read.schema(table_schema).parquet(path).where(F.col("day_key").isin(days))
+            keys = keyed.select(F.col("event_hour").alias("k_hour"), F.col("brand").alias("k_brand"))
+            # Null brands are a group of their own, so the keys must match null-safely.
+            same = (F.col("event_hour") == F.col("k_hour")) & F.col("brand").eqNullSafe(F.col("k_brand"))
+            kept = old.join(keys, same, "left_anti")
+            # The merge reads the partitions it replaces, so it is materialised first.
+            merged = cut_lineage(kept.unionByName(keyed.select(*table_schema.fieldNames())))
+        except AnalysisException:
+            merged = keyed.select(*table_schema.fieldNames())
+        merged.repartition("day_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "day_key"
         ).parquet(path)
 
     writer = sketches.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -351,4 +354,4 @@ def start_approx_hourly_sessions(
 
 def read_approx_hourly_sessions(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/approx_hourly_sessions"
-    return spark.read.schema(_with(APPROX_SCHEMA, HOUR_KEY)).parquet(path).drop("hour_key")
+    return spark.read.schema(_with(APPROX_SCHEMA, DAY_KEY)).parquet(path).drop("day_key")

@@ -68,3 +68,21 @@ def test_amount_stats_stream_publishes_audited_refreshes(spark, sf, scratch_dir)
     stale.start(f"{scratch_dir}/drops/*", f"{scratch_dir}/checkpoint2").awaitTermination()
     assert not os.path.exists(f"{scratch_dir}/stale/amountStatsTable")
     assert stale.product().count() == job.published().count()
+
+
+def test_approximate_session_stream_equals_batch_sketches(spark, sf, scratch_dir):
+    from lakekit.plans.commerce import approx_hourly_brand_sessions
+    from lakekit.streaming.clickstream import read_approx_hourly_sessions, start_approx_hourly_sessions
+
+    checkpoint = f"{scratch_dir}/checkpoint"
+    _write_drops(spark, sf, "shop_events", scratch_dir, [0])
+    start_approx_hourly_sessions(spark, f"{scratch_dir}/drops/*", f"{scratch_dir}/tables", checkpoint).awaitTermination()
+    _write_drops(spark, sf, "shop_events", scratch_dir, [1, 2])
+    start_approx_hourly_sessions(spark, f"{scratch_dir}/drops/*", f"{scratch_dir}/tables", checkpoint).awaitTermination()
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0], r[1] or ""))
+
+    streamed = rows(read_approx_hourly_sessions(spark, f"{scratch_dir}/tables"))
+    assert streamed == rows(approx_hourly_brand_sessions(spark, sf))
+    assert any(r[1] is None for r in streamed)
