@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNIT = float(2**63)
+from lakekit.session import checkpoint_root, cut_lineage
 
 
 def _row_keys(df: DataFrame, seed: int) -> DataFrame:
@@ -30,7 +30,9 @@ def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     found without sorting the table: a hash threshold slightly above ``n /
     rows`` keeps a candidate set only a few standard deviations larger than
     ``n``, and only the small surplus is ordered to cut it back to exactly
-    ``n``. No step gathers the sample into one task.
+    ``n``. No step gathers the sample into one task. With a checkpoint
+    folder configured the candidates are materialised once, so the table is
+    scanned a single time.
     """
     columns = df.columns
     total = df.count()
@@ -44,6 +46,9 @@ def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     threshold = min(1.0, p + slack)
     while True:
         candidates = keyed.where(F.col("__u") < F.lit(threshold))
+        if checkpoint_root(df.sparkSession) is not None:
+            # The candidates (about n rows) are kept once, so the table is scanned once, not three times.
+            candidates = cut_lineage(candidates)
         found = candidates.count()
         if found >= n or threshold >= 1.0:
             break
