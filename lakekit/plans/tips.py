@@ -29,6 +29,7 @@ from lakekit.operators.regression import (
     standardize,
 )
 from lakekit.plans.trips import TRIP_COLUMNS, windowed_trips
+from lakekit.session import reuse
 from lakekit.sources.store import materialize, table_path
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def train_validation_test_split(
     spark: SparkSession, data_dir: str, seed: int = 42, weights=(0.8, 0.1, 0.1)
 ) -> DataFrame:
     """Every standardized row with its ``split``: train, validation or test."""
-    return assign_split(standardized_features(spark, data_dir), weights, seed=seed)
+    return assign_split(reuse(standardized_features(spark, data_dir)), weights, seed=seed)
 
 
 def _coefficient_rows(spark: SparkSession, coefficients: dict | None) -> DataFrame:
@@ -95,7 +96,7 @@ def iterative_tip_coefficients(spark: SparkSession, data_dir: str, max_iter: int
 
 def tip_model_r2(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """R-squared on the validation and test sets of a least-squares fit on train."""
-    split = train_validation_test_split(spark, data_dir, seed)
+    split = reuse(train_validation_test_split(spark, data_dir, seed))
     coefficients = least_squares(split.where(F.col("split") == "train"), FEATURES, LABEL)
     scored = predict(split.where(F.col("split") != "train"), coefficients, "prediction")
     return r_squared_by(scored, LABEL, "prediction", "split")
@@ -113,7 +114,7 @@ def tip_predictions(spark: SparkSession, data_dir: str, seed: int = 42, root: st
 
     R-squared on validation and test is logged as the run's report.
     """
-    split = train_validation_test_split(spark, data_dir, seed)
+    split = reuse(train_validation_test_split(spark, data_dir, seed))
     model_path = table_path(spark, "tip_model", root)
     fit_tip_pipeline(split.where(F.col("split") == "train")).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
@@ -126,9 +127,9 @@ def tip_predictions(spark: SparkSession, data_dir: str, seed: int = 42, root: st
 
 def residual_distribution(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Histogram and kernel density of tip residuals (actual minus predicted)."""
-    features = standardized_features(spark, data_dir)
+    features = reuse(standardized_features(spark, data_dir))
     coefficients = least_squares(features, FEATURES, LABEL)
-    residuals = predict(features, coefficients, "prediction").select((F.col(LABEL) - F.col("prediction")).alias("r"))
+    residuals = reuse(predict(features, coefficients, "prediction").select((F.col(LABEL) - F.col("prediction")).alias("r")))
     return histogram_with_density(residuals, "r", bins)
 
 

@@ -56,6 +56,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in the shared checkpoint folder when one is configured.
+
+    For intermediates read by several passes (statistics, then a fit, then an
+    evaluation): each later pass reads the kept rows instead of recomputing
+    the whole lineage. Without a checkpoint folder ``df`` is returned as is.
+    """
+    return cut_lineage(df) if checkpoint_root(df.sparkSession) is not None else df
+
+
 def run_scope(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A fresh folder under the warehouse for one run of a stateful scenario."""
     base = (root or warehouse_root(spark)).rstrip("/")
