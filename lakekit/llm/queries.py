@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm import byte_bpe, token_files
+from lakekit.llm.decontamination import find_leaks
+from lakekit.llm.inner_product_search import largest_inner_products
 from lakekit.llm.labelled import held_out
+from lakekit.llm.licenses import find_licenses
+from lakekit.llm.line_dedup import drop_repeated_chunks
+from lakekit.llm.near_duplicates import near_duplicate_classes
 from lakekit.llm.quality import fit_quality, score_quality
+from lakekit.llm.repeated_phrases import repeated_passages
 from lakekit.llm.toxicity import fit_toxicity, score_toxicity
 from lakekit.session import checkpoint_root, warehouse_root
 from lakekit.sources.tables import read_table
@@ -51,3 +57,34 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
     return byte_bpe.round_trip_digests(read_table(spark, data_dir, "documents"), byte_bpe.read_tokenizer(tokenizer_file()))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products over all embeddings for every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return largest_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the corpus."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and how much of each is there."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left in every document after removing passages that an earlier one holds."""
+    return repeated_passages(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without the passages of lines that the corpus already holds."""
+    return drop_repeated_chunks(read_table(spark, data_dir, "documents"))

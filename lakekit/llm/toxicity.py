@@ -25,12 +25,12 @@ from lakekit.llm.texts import blocks, map_texts, plain_words
 #: Insults that vote whatever the labels hold, as words or, with a dash, as beginnings of words.
 LEXICON = ["asshole", "bastard", "bitch", "crap-", "cunt", "damn", "disgust-", "dumb-", "fuck-", "idiot-", "loser-", "moron-", "pathetic", "retard-", "scum-", "shit-", "slut", "stupid-", "trash", "whore", "worthless"]
 #: Lengths of the beginnings that may vote.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 MAX_VOTERS = 600
 #: Share of the toxic texts in which a pattern must occur to vote.
 SUPPORT = 0.02
-#: Correlation inside a class from which two voters repeat each other; below it is noise.
-REPEATS = 0.3
+#: Correlation inside a class from which two voters repeat each other.
+REPEATS = 0.7
 
 
 def patterns(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -73,7 +73,7 @@ def choose_voters(sample: DataFrame) -> list[str]:
         return LEXICON
     rates = (F.col("toxic") + 0.1) / totals["toxic"], (F.col("clean") + 0.5) / totals["clean"]
     enough = max(3, totals["toxic"] * SUPPORT)
-    counted = count_patterns(sample).where((F.col("toxic") >= enough) & (rates[0] > 10 * rates[1]))
+    counted = count_patterns(sample).where((F.col("toxic") >= enough) & (rates[0] > 30 * rates[1]))
     best = counted.orderBy((F.col("toxic") * F.log(rates[0] / rates[1])).desc(), "pattern").limit(MAX_VOTERS)
     return list(dict.fromkeys([*LEXICON, *(row["pattern"] for row in best.collect())]))
 
