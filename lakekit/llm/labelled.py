@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.session import reuse
+from lakekit.llm.kept import keep
 
 #: Labelled documents a classifier is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -24,4 +24,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
     picked = known.orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(max_rows)
-    return reuse(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label"))
+    return keep(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label"))

@@ -18,17 +18,19 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakekit.llm.kept import keep
 from lakekit.llm.texts import Words, blocks, hash_words, map_texts, mix, split_words
-from lakekit.session import cut_lineage
 
 WINDOW = 50
 PHRASE = 8
 #: Text bytes whose phrases share an automaton.
 SHARD_BYTES = 2 << 20
+#: The bits of a window's place that tag its text.
+TAG = 0x7FFFFFFF << 32
 FACTORS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
@@ -62,7 +64,7 @@ def digest(words: list[str]) -> str:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, digest, phrases``: the digest of all words, and the phrases the windows pick."""
+    """``docs`` without their text, with ``n_words, digest, phrases``: the digest of all words, and the phrases the windows pick."""
 
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
         def apply(texts: pa.Array) -> list[pa.Array]:
@@ -96,7 +98,10 @@ def occurrences(words: Words, recurring: list[np.ndarray]) -> Iterator[np.ndarra
 
 
 def candidate_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, at, h1, h2`` of each window of ``docs`` that holds a phrase recurring in the corpus."""
+    """``doc_id, place, h1, h2`` of each window of ``docs`` that holds a phrase recurring in the corpus.
+
+    ``place`` is where the window begins, below a tag of its text that tells the texts of a repeated id apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,6 +109,7 @@ def candidate_windows(docs: DataFrame) -> DataFrame:
                 words = split_words(block.column("text"))
                 hashes = hash_words(words.vocabulary)[words.codes]
                 h1, h2 = (runs(hashes, WINDOW, factor).view(np.int64) for factor in FACTORS)
+                ids, tags = block.column("doc_id").to_numpy(), block.column("text_key").to_numpy() & TAG
                 recurring = [block.column("phrases").flatten().to_numpy().view(np.uint64)]
                 for i, found in enumerate(occurrences(words, recurring)):
                     start, count = words.starts[i], words.starts[i + 1] - words.starts[i] - WINDOW + 1
@@ -113,31 +119,32 @@ def candidate_windows(docs: DataFrame) -> DataFrame:
                     np.add.at(edges, np.clip(found - (WINDOW - PHRASE), 0, count), 1)
                     np.add.at(edges, np.clip(found + 1, 0, count), -1)
                     at = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
-                    same = [pa.array([block.column(c)[i].as_py()] * len(at), kind) for c, kind in (("doc_id", pa.int64()), ("digest", pa.string()))]
-                    yield pa.RecordBatch.from_arrays([*same, pa.array(at), pa.array(h1[start + at]), pa.array(h2[start + at])], names=["doc_id", "digest", "at", "h1", "h2"])
+                    columns = np.full(len(at), ids[i]), tags[i] | at, h1[start + at], h2[start + at]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "place", "h1", "h2"])
 
-    return docs.mapInArrow(run, "doc_id bigint, digest string, at bigint, h1 bigint, h2 bigint")
+    return docs.mapInArrow(run, "doc_id bigint, place bigint, h1 bigint, h2 bigint")
 
 
 def cut_windows(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, digest, text, windows) with ``n_removed`` and the ``kept`` words after removing the windows."""
+    """``docs`` (doc_id, text_key, text, places) with ``n_removed`` and the ``kept`` words after removing the windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for text, windows in zip(batch.column("text"), batch.column("windows")):
+            for key, text, places in zip(batch.column("text_key").to_pylist(), batch.column("text"), batch.column("places")):
                 split = split_words(pa.array([text.as_py()]))
                 words = np.array(split.vocabulary.to_pylist(), object)[split.codes]
+                at = places.values.to_numpy()
+                at = (at & ~TAG)[at & TAG == key & TAG]
                 edges = np.zeros(len(words) + 1, np.int64)
-                at = windows.values.to_numpy()
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + WINDOW, -1)
                 left = np.cumsum(edges[:-1]) == 0
                 kept.append(" ".join(words[left]))
                 removed.append(len(words) - int(left.sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "digest", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "text_key", "n_removed", "kept"])
 
-    return docs.mapInArrow(run, "doc_id bigint, digest string, n_removed bigint, kept string")
+    return docs.mapInArrow(run, "doc_id bigint, text_key bigint, n_removed bigint, kept string")
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,21 +156,21 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     stay. Null and empty texts have no words. Documents without an id lose
     nothing; a repeated id is one document with several texts.
     """
-    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    described = cut_lineage(describe(rows))
+    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("text_key"))
+    described = keep(describe(rows))
     # Of equal texts only the first is searched: each window of the others starts in it too.
     first = described.where("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    picked = described.where(F.size("phrases") > 0).join(first, "digest").where("doc_id = first_id")
-    picked = picked.select("doc_id", "digest", F.explode(F.array_distinct("phrases")).alias("phrase"))
+    searched = described.where(F.size("phrases") > 0).join(first, "digest").where("doc_id = first_id")
+    picked = keep(searched.select("doc_id", F.explode(F.array_distinct("phrases")).alias("phrase")))
     recurring = picked.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
-    traced = picked.join(recurring, "phrase").groupBy("doc_id", "digest").agg(F.collect_set("phrase").alias("phrases"))
-    keyed = rows.withColumn("digest", sha256_of_words(F.col("text")))
-    suspects = cut_lineage(keyed.join(traced, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
-    windows = cut_lineage(candidate_windows(suspects))
-    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    covered = windows.join(earliest, ["h1", "h2"]).where("earliest < doc_id").groupBy("doc_id", "digest").agg(F.collect_set("at").alias("windows"))
-    cut = cut_windows(suspects.select("doc_id", "digest", "text").join(covered, ["doc_id", "digest"]))
-    result = described.select("doc_id", "n_words", "digest").join(first, "digest", "left").join(cut, ["doc_id", "digest"], "left")
+    traced = picked.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
+    suspects = keep(rows.join(traced, "doc_id").dropDuplicates(["doc_id", "text_key"]))
+    windows = keep(candidate_windows(suspects))
+    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
+    covered = windows.join(earliest, ["h1", "h2"]).where("earliest < doc_id").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    cut = cut_windows(suspects.select("doc_id", "text_key", "text").join(covered, "doc_id"))
+    result = described.select("doc_id", "text_key", "n_words", "digest").join(first, "digest", "left").join(cut, ["doc_id", "text_key"], "left")
     whole = (F.col("first_id") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
     kept = F.when(whole, F.lit("")).otherwise(F.col("kept"))
     return result.select(
@@ -174,7 +181,3 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.coalesce(F.sha2(kept, 256), "digest").alias("kept_sha256"),
     )
 
-
-def sha256_of_words(text: Column) -> Column:
-    """The digest of :func:`describe` as a Spark expression."""
-    return F.sha2(F.regexp_replace(F.regexp_replace(text, r"^[ \t-\r]+|[ \t-\r]+$", ""), r"[ \t-\r]+", " "), 256)
