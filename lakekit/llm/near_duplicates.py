@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakekit.llm.kept import keep
 from lakekit.llm.texts import blocks, hash_words, map_texts, mix, shingles, split_words
-from lakekit.session import cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -116,19 +116,19 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` (node, class) after joining the classes that ``links`` (a, b) connect; the smallest node names a class."""
     named = links.join(classes.select(F.col("node").alias("a"), F.col("class").alias("x")), "a").join(classes.select(F.col("node").alias("b"), F.col("class").alias("y")), "b")
-    edges = cut_lineage(named.where("x <> y").select("x", "y").distinct())
+    edges = keep(named.where("x <> y").select("x", "y").distinct())
     edges = edges.union(edges.select("y", "x"))
-    labels = cut_lineage(edges.select(F.col("x").alias("old"), F.col("x").alias("new")).distinct())
+    labels = keep(edges.select(F.col("x").alias("old"), F.col("x").alias("new")).distinct())
     while True:
         near = edges.join(labels.select(F.col("old").alias("y"), "new"), "y").groupBy(F.col("x").alias("old")).agg(F.min("new").alias("near"))
         lower = labels.join(near, "old").select("old", F.least("new", "near").alias("via"), F.col("new").alias("was"))
         step = lower.join(labels.select(F.col("old").alias("via"), F.col("new").alias("far")), "via").select("old", F.least("via", "far").alias("new"), "was")
-        step = cut_lineage(step)
+        step = keep(step)
         labels = step.select("old", "new")
         if step.where("new <> was").isEmpty():
             break
     renamed = classes.join(labels.withColumnRenamed("old", "class"), "class", "left")
-    return cut_lineage(renamed.select("node", F.coalesce("new", "class").alias("class")))
+    return keep(renamed.select("node", F.coalesce("new", "class").alias("class")))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,15 +141,16 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     distinct text, all in one class.
     """
     rows = docs.where(F.col(f"`{doc_id}`").isNotNull()).select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    keyed = rows.select("doc_id", F.md5("text").alias("digest"))
-    same = cut_lineage(keyed.groupBy("digest").agg(F.min("doc_id").alias("node")).join(keyed, "digest").select("doc_id", "node", "digest"))
-    firsts = same.where("doc_id = node").select("doc_id", "digest").distinct()
-    texts = rows.withColumn("digest", F.md5("text")).join(firsts, ["doc_id", "digest"], "left_semi").select(F.col("doc_id").alias("node"), "text")
-    signed = cut_lineage(sign_documents(texts, "text"))
+    same_text = ["long_hash", "short_hash", "length"]
+    signed = keep(sign_documents(rows.select("*", F.xxhash64("text").alias("long_hash"), F.hash("text").alias("short_hash"), F.length("text").alias("length")), "text"))
+    first = signed.groupBy(*same_text).agg(F.min("doc_id").alias("node"))
+    same = keep(signed.select("doc_id", *same_text).join(first, same_text).select("doc_id", "node"))
+    signed = keep(signed.join(first, same_text).where("doc_id = node").select("node", "signature", "bands"))
     classes = signed.select("node", F.col("node").alias("class")).distinct()
     banded = signed.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    members = cut_lineage(banded.join(shared, "bucket"))
+    members = keep(banded.join(shared, "bucket"))
+    texts = keep(rows.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi"))
     leaders_at_once = 1
     while not members.isEmpty():
         turn = F.xxhash64("node", F.lit(3))
@@ -159,12 +160,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         led = leaders.join(classes.select(F.col("node").alias("leader"), F.col("class").alias("leader_class")), "leader")
         pairs = named.join(led, "bucket").where(F.col("class") != F.col("leader_class"))
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        links = cut_lineage(similar_pairs(agreeing(pairs, signed), texts))
+        links = keep(similar_pairs(agreeing(pairs, signed), texts))
         if not links.isEmpty():
             classes = join_classes(classes, links)
         rest = members.join(leaders.withColumnRenamed("leader", "node"), ["bucket", "node"], "left_anti")
         split = rest.join(classes, "node").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = cut_lineage(rest.join(split.select("bucket"), "bucket"))
+        members = keep(rest.join(split.select("bucket"), "bucket"))
         leaders_at_once *= 4
     return same.join(classes, "node").groupBy("doc_id").agg(F.min("class").alias("class_id"))
 
