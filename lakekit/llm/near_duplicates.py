@@ -7,10 +7,12 @@ with the probability Jaccard similarity of the texts. A text's later arrivals
 are not drawn once they cannot win any register.
 
 Equal texts are put together first. Bands of the signatures deal the rest into
-buckets, where a few leaders at a time are compared with all members of other
-classes, until no bucket holds two texts of different classes that were not
-compared. So no list of pairs within a bucket is ever built, and no link is
-lost to a cap. Every link is confirmed on the whole texts.
+buckets. In each bucket the texts that share most buckets with others, the
+likely originals, lead: all members of other classes are compared with them.
+Every round takes twice as many new leaders, until each bucket is one class or
+has no pair left that was not compared; a large bucket also ends once a round
+finds no further link anywhere. So the pairs of a bucket are never listed.
+Every link is confirmed on the whole texts.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Pairs whose signatures agree in a smaller share of the registers are not read again. A pair of
-#: similarity 0.8 stays below it with a probability of about one in a billion.
-AGREEMENT = 0.55
+#: similarity 0.8 stays below it with a probability of about one in fifty thousand.
+AGREEMENT = 0.65
+#: Once so many leaders per bucket were compared at a time, a round without a new link ends the search.
+EXHAUSTIVE = 8
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -149,11 +153,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     classes = signed.select("node", F.col("node").alias("class")).distinct()
     banded = signed.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    members = keep(banded.join(shared, "bucket"))
+    size = banded.groupBy("bucket").agg(F.count("*").alias("size"))
+    company = banded.join(size, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
+    members = keep(banded.join(shared, "bucket").join(company, "node"))
     texts = keep(rows.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi"))
     leaders_at_once = 1
     while not members.isEmpty():
-        turn = F.xxhash64("node", F.lit(3))
+        turn = F.struct(-F.col("company"), F.xxhash64("node", F.lit(3)))
         slots = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(leaders_at_once))
         leaders = members.groupBy("bucket", slots.alias("slot")).agg(F.min_by("node", turn).alias("leader")).select("bucket", "leader")
         named = members.join(classes, "node")
@@ -163,10 +169,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         links = keep(similar_pairs(agreeing(pairs, signed), texts))
         if not links.isEmpty():
             classes = join_classes(classes, links)
+        elif leaders_at_once >= EXHAUSTIVE:
+            break
         rest = members.join(leaders.withColumnRenamed("leader", "node"), ["bucket", "node"], "left_anti")
         split = rest.join(classes, "node").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         members = keep(rest.join(split.select("bucket"), "bucket"))
-        leaders_at_once *= 4
+        leaders_at_once *= 2
     return same.join(classes, "node").groupBy("doc_id").agg(F.min("class").alias("class_id"))
 
 
