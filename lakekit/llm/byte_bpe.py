@@ -13,6 +13,7 @@ nearly all the work. Two encoders of distinct words can be plugged in:
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -34,8 +35,8 @@ PIECE = re.compile(r" (?=\S)")
 WIDE = re.compile(r"\s (?:\s|\Z)")
 #: The published split pattern of this family of tokenizers.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces remembered by a Python worker before it starts afresh.
-REMEMBERED = 600_000
+#: Pieces a Python worker remembers before it drops those out of use.
+REMEMBERED = 400_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -87,7 +88,7 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that stand at one side of ``token`` while BPE builds it, each with the rank that ends it."""
@@ -104,14 +105,6 @@ class TrieEncoder:
 
         Merges run by rank, and from the left among equal ranks.
         """
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > 2_000_000:
-                self.apart.clear()
-            known = self.apart[left, right] = self._stay_apart(left, right)
-        return known
-
-    def _stay_apart(self, left: int, right: int) -> bool:
         a, b = self.edge(left, 1), self.edge(right, 0)
         i = j = 0
         while True:
@@ -135,6 +128,8 @@ class TrieEncoder:
         word drops the nodes below their fork and keeps the shared ones.
         """
         ids, longest, apart, stay_apart = self.vocabulary.ids, self.vocabulary.longest, self.apart, self.stay_apart
+        if len(apart) > REMEMBERED:
+            apart.clear()
         found, path, last, begin = {}, b"", [-1], [0]
         for word in sorted(words):
             fork, most = 0, min(len(path), len(word))
@@ -146,9 +141,10 @@ class TrieEncoder:
                     token = ids.get(word[start:end])
                     if token is not None:
                         before = last[start]
-                        fits = before < 0 or apart.get((before, token))
+                        pair = before << 32 | token
+                        fits = before < 0 or apart.get(pair)
                         if fits is None:
-                            fits = stay_apart(before, token)
+                            fits = apart[pair] = stay_apart(before, token)
                         if fits:
                             break
                 last.append(token)
@@ -197,7 +193,7 @@ class TextEncoder:
     def words(self, piece: str) -> list[bytes | int]:
         """The words of a marked piece as bytes; special tokens as their ids."""
         piece = piece[1:] if piece[0:1] == " " else " " + piece
-        if self.cut is None or not any(s in piece for s in self.special):
+        if self.cut is None or not self.cut.search(piece):
             return [word.encode() for word in WORD.findall(piece)]
         parts: list[bytes | int] = []
         for part in self.cut.split(piece):
@@ -206,15 +202,19 @@ class TextEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         pieces = [self.pieces(text) for text in texts]
-        new = set().union(*pieces).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*pieces)
+        seen = set().union(*pieces)
+        if len(self.known) + len(seen) > REMEMBERED:  # keep what is in use: the common pieces
+            self.known = {piece: ids for piece, ids in self.known.items() if piece in seen}
+        new = seen.difference(self.known)
+        collecting = gc.isenabled()
+        gc.disable()  # nothing made here forms a cycle, and collections would walk all of it again and again
         split = {piece: self.words(piece) for piece in new}
         tokens = self.encode_words({w for ws in split.values() for w in ws if isinstance(w, bytes)})
         for piece, words in split.items():
-            ids = [i for w in words for i in (tokens[w] if isinstance(w, bytes) else (w,))]
+            ids = tokens[words[0]] if len(words) == 1 and isinstance(words[0], bytes) else [i for w in words for i in (tokens[w] if isinstance(w, bytes) else (w,))]
             self.known[piece] = pack(f"<{len(ids)}I", *ids)
+        if collecting:
+            gc.enable()
         known = self.known.__getitem__
         return [b"".join(map(known, p)) for p in pieces]
 
