@@ -119,5 +119,4 @@ def parse_yes_no(reply: ColumnOrName) -> Column:
     Null replies stay null.
     """
     cleaned = F.translate(F.lower(strip_whitespace(reply)), ",.;", "")
-    first = F.regexp_extract(cleaned, r"^(\S*)", 1)
-    return first == F.lit("yes")
+    return F.substring_index(cleaned, " ", 1) == F.lit("yes")

@@ -207,17 +207,23 @@ def classify_documents(
     max_attempts: int = 5,
     base_wait: float = 5.0,
 ) -> DataFrame:
-    """Add ``sentiment`` from the first ``chars`` characters (stripped); replies outside ``labels`` are null."""
-    prompt = docs.withColumn("__text", strip_whitespace(clip_chars(F.col("markdown_text"), chars)))
+    """Add ``sentiment`` from the first ``chars`` characters (stripped); replies outside ``labels`` are null.
+
+    A report without text, such as one whose conversion failed, is not sent;
+    it keeps its error.
+    """
+    failed = F.col("error") if "error" in docs.columns else F.lit(None).cast("string")
+    prompt = docs.withColumn("__text", strip_whitespace(clip_chars(F.col("markdown_text"), chars))).withColumn("__failed", failed)
+    ask = lambda text: None if text is None else classifier(text)
     replied = map_calls(
-        prompt.drop("error"), classifier, "__text", "reply", T.StringType(),
+        prompt.drop("error"), ask, "__text", "reply", T.StringType(),
         workers=workers, max_attempts=max_attempts, base_wait=base_wait,
     )
     label = F.lower(strip_whitespace("reply"))
     return replied.select(
         "stem", "company", "year", "quarter",
         F.when(label.isin(*labels), label).alias("sentiment"),
-        "error",
+        F.coalesce("__failed", "error").alias("error"),
     )
 
 

@@ -67,7 +67,10 @@ def train_validation_test_split(
     spark: SparkSession, data_dir: str, seed: int = 42, weights=(0.8, 0.1, 0.1)
 ) -> DataFrame:
     """Every standardized row with its ``split``: train, validation or test."""
-    return assign_split(reuse(standardized_features(spark, data_dir)), weights, seed=seed)
+    columns = [*FEATURES, LABEL, "pickup_datetime"]
+    # The stored values decide: the last digits of scaled ones depend on the order of summation.
+    split = reuse(assign_split(clean_training_trips(spark, data_dir, *WINDOW).select(*columns), weights, seed=seed))
+    return standardize(split, FEATURES).select(*[F.col(f).cast("double").alias(f) for f in FEATURES], LABEL, "pickup_datetime", "split")
 
 
 def _coefficient_rows(spark: SparkSession, coefficients: dict | None) -> DataFrame:

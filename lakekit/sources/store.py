@@ -1,9 +1,13 @@
-"""Stored tables: Parquet folders under a root, written whole or appended."""
+"""Stored tables: Parquet folders under a root, each replaced as a whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakekit.session import warehouse_root
 
@@ -22,28 +26,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def materialize(
-    df: DataFrame,
-    name: str,
-    mode: str = "overwrite",
-    root: str | None = None,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Store ``df`` as table ``name`` and return the stored rows.
+def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Store ``df`` as the current rows of table ``name`` and return the stored rows.
 
-    ``overwrite`` replaces the table, ``append`` adds a new set of files. The
-    returned DataFrame reads the stored files, so callers no longer depend on
-    the lineage that produced them.
+    Every call writes a folder of its own and then publishes it with one small
+    entry, so jobs that run at the same time neither disturb each other nor
+    see half a table. The returned DataFrame reads this call's rows, whatever
+    is published later.
     """
     spark = df.sparkSession
-    path = table_path(spark, name, root)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    table, run = table_path(spark, name, root), uuid.uuid4().hex
+    df.write.parquet(f"{table}/rows/{run}")
+    entry = spark.createDataFrame([(run, time.time_ns())], "run string, written bigint")
+    entry.coalesce(1).write.parquet(f"{table}/published/entry={run}")
+    return spark.read.schema(df.schema).parquet(f"{table}/rows/{run}")
 
 
 def read_stored(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Read stored table ``name``."""
-    return spark.read.parquet(table_path(spark, name, root))
+    """The rows of table ``name`` that were published last."""
+    table = table_path(spark, name, root)
+    latest = spark.read.parquet(f"{table}/published").orderBy(F.desc("written"), "run").first()
+    return spark.read.parquet(f"{table}/rows/{latest['run']}")
