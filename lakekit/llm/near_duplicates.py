@@ -9,10 +9,11 @@ are not drawn once they cannot win any register.
 Equal texts are put together first. Bands of the signatures deal the rest into
 buckets. In each bucket the texts that share most buckets with others, the
 likely originals, lead: all members of other classes are compared with them.
-Every round takes twice as many new leaders, until each bucket is one class or
-has no pair left that was not compared; a large bucket also ends once a round
-finds no further link anywhere. So the pairs of a bucket are never listed.
-Every link is confirmed on the whole texts.
+A few such rounds settle all small buckets and join most members of large ones.
+What is left of the large buckets is compared in blocks of bounded size, inside
+tasks that return only the pairs whose finer signatures agree, so the pairs of
+a bucket are never listed and none is passed over. Every link is confirmed on
+the whole texts.
 """
 
 from __future__ import annotations
@@ -35,8 +36,13 @@ BANDS, ROWS = 24, 5
 #: Pairs whose signatures agree in a smaller share of the registers are not read again. A pair of
 #: similarity 0.8 stays below it with a probability of about one in fifty thousand.
 AGREEMENT = 0.65
-#: Once so many leaders per bucket were compared at a time, a round without a new link ends the search.
-EXHAUSTIVE = 8
+#: Leaders per bucket in each round; the buckets that are larger than their sum go on in blocks.
+LEADERS = (1, 2, 4, 8)
+#: Registers of the finer signature that large buckets are compared by, and the share that must agree.
+#: A pair of similarity 0.8 stays below it with a probability of about one in a million.
+FINE, FINE_AGREEMENT = 1024, 0.74
+#: Members in a block. Two blocks meet in one task.
+BLOCK = 1024
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -66,8 +72,11 @@ def signatures(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray, regist
     return (best & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(texts, registers)
 
 
-def text_signatures(texts: pa.Array, registers: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the texts' shingles, weighted by one plus the logarithm of their count, and the number of shingles."""
+def text_signatures(texts: pa.Array, registers: int, weighted: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of the texts' distinct shingles, and their number.
+
+    A shingle weighs one plus the logarithm of its count, or always one if not ``weighted``.
+    """
     words = split_words(texts)
     hashes, starts = shingles(hash_words(words.vocabulary)[words.codes], words.starts, SHINGLE)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts))
@@ -78,7 +87,8 @@ def text_signatures(texts: pa.Array, registers: int) -> tuple[np.ndarray, np.nda
     by_text = np.argsort(owner[first], kind="stable")
     first, counts = first[by_text], counts[by_text]
     sizes = np.bincount(owner[first].astype(np.int64), minlength=len(texts))
-    return signatures(hashes[first], 1 + np.log2(counts), np.concatenate([[0], np.cumsum(sizes)]), registers), sizes
+    weights = 1 + np.log2(counts) if weighted else np.ones(len(counts))
+    return signatures(hashes[first], weights, np.concatenate([[0], np.cumsum(sizes)]), registers), sizes
 
 
 def sign_documents(docs: DataFrame, text: str) -> DataFrame:
@@ -98,6 +108,15 @@ def sign_documents(docs: DataFrame, text: str) -> DataFrame:
     return map_texts(docs, text, [T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))], compute, keep_text=False)
 
 
+def finer_signatures(texts: DataFrame) -> DataFrame:
+    """``node, fine``: long signatures that estimate the share of common distinct shingles."""
+
+    def compute() -> Callable[[pa.Array], list[pa.Array]]:
+        return lambda block: [pa.array([r.tobytes() for r in text_signatures(block, FINE, weighted=False)[0].astype(np.uint8)], pa.binary())]
+
+    return map_texts(texts.select("node", "text"), "text", [T.StructField("fine", T.BinaryType())], compute, keep_text=False)
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose texts share at least the required part of their distinct shingles."""
 
@@ -149,7 +168,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     signed = keep(sign_documents(rows.select("*", F.xxhash64("text").alias("long_hash"), F.hash("text").alias("short_hash"), F.length("text").alias("length")), "text"))
     first = signed.groupBy(*same_text).agg(F.min("doc_id").alias("node"))
     same = keep(signed.select("doc_id", *same_text).join(first, same_text).select("doc_id", "node"))
-    signed = keep(signed.join(first, same_text).where("doc_id = node").select("node", "signature", "bands"))
+    signed = keep(signed.join(first, same_text).where("doc_id = node").select("node", "signature", "bands").dropDuplicates(["node", "signature"]))
     classes = signed.select("node", F.col("node").alias("class")).distinct()
     banded = signed.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
@@ -157,10 +176,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     company = banded.join(size, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
     members = keep(banded.join(shared, "bucket").join(company, "node"))
     texts = keep(rows.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi"))
-    leaders_at_once = 1
-    while not members.isEmpty():
+    for count in LEADERS:
+        if members.isEmpty():
+            break
         turn = F.struct(-F.col("company"), F.xxhash64("node", F.lit(3)))
-        slots = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(leaders_at_once))
+        slots = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(count))
         leaders = members.groupBy("bucket", slots.alias("slot")).agg(F.min_by("node", turn).alias("leader")).select("bucket", "leader")
         named = members.join(classes, "node")
         led = leaders.join(classes.select(F.col("node").alias("leader"), F.col("class").alias("leader_class")), "leader")
@@ -169,12 +189,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         links = keep(similar_pairs(agreeing(pairs, signed), texts))
         if not links.isEmpty():
             classes = join_classes(classes, links)
-        elif leaders_at_once >= EXHAUSTIVE:
-            break
         rest = members.join(leaders.withColumnRenamed("leader", "node"), ["bucket", "node"], "left_anti")
         split = rest.join(classes, "node").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         members = keep(rest.join(split.select("bucket"), "bucket"))
-        leaders_at_once *= 2
+    if not members.isEmpty():
+        links = keep(similar_pairs(agreeing_in_blocks(members, classes, signed, texts), texts))
+        if not links.isEmpty():
+            classes = join_classes(classes, links)
     return same.join(classes, "node").groupBy("doc_id").agg(F.min("class").alias("class_id"))
 
 
@@ -191,6 +212,42 @@ def agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def agreeing_in_blocks(members: DataFrame, classes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a bucket's ``members`` in different classes whose signatures, coarse and fine, agree enough.
+
+    A pair that shares several buckets is returned from the first of them only.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, label, part, low, high, bucket = (group.column(c).to_numpy() for c in ("node", "class", "part", "low", "high", "bucket"))
+        registers = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
+        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        same = np.zeros((len(left), len(right)), np.uint8)
+        for column in registers.T:
+            same += column[left][:, None] == column[right]
+        x, y = np.nonzero((same >= AGREEMENT * registers.shape[1]) & (label[left][:, None] != label[right]))
+        x, y = left[x], right[y]
+        first = (bands[x] == bands[y]).argmax(axis=1)
+        once = (bands[x, first] == bucket[0]) & ((part[x] != part[y]) | (node[x] < node[y]))
+        x, y = x[once], y[once]
+        fine = np.frombuffer(b"".join(group.column("fine").to_pylist()), np.uint8).reshape(len(node), -1)
+        share = [(fine[x[i : i + BLOCK]] == fine[y[i : i + BLOCK]]).mean(axis=1) for i in range(0, len(x), BLOCK)]
+        close = np.concatenate([np.zeros(0), *share]) >= FINE_AGREEMENT
+        x, y = node[x[close]], node[y[close]]
+        return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int")
+    dealt = members.select("bucket", "node").join(parts, "bucket").withColumn("part", part)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("bucket", "node", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    left = members.select("node").distinct()
+    fine = keep(finer_signatures(texts.join(left, "node", "left_semi")).distinct())
+    rows = dealt.join(classes, "node").join(signed, "node").join(fine, "node")
+    return rows.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those whose class has a document with a smaller id; documents without an id stay."""
     classes = near_duplicate_classes(docs, doc_id, text)
