@@ -132,8 +132,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 similar = pa.array(common >= SIMILARITY * total)
                 yield pa.RecordBatch.from_arrays([block.column(c).filter(similar) for c in ("a", "b")], names=["a", "b"])
 
+    pairs = keep(pairs)  # of known size, so that only the texts of pairs move where the pairs are few
     side = lambda key: texts.select(F.col("node").alias(key), F.col("text").alias(f"text_{key}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
+    second = side("b").join(pairs.select("b"), "b", "left_semi")
+    return pairs.join(side("a"), "a").join(second, "b").mapInArrow(run, "a bigint, b bigint")
 
 
 def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,11 +173,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     signed = keep(signed.join(first, same_text).where("doc_id = node").select("node", "signature", "bands").dropDuplicates(["node", "signature"]))
     classes = signed.select("node", F.col("node").alias("class")).distinct()
     banded = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    size = banded.groupBy("bucket").agg(F.count("*").alias("size"))
-    company = banded.join(size, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
-    members = keep(banded.join(shared, "bucket").join(company, "node"))
-    texts = keep(rows.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi"))
+    size = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low < high")
+    shared = keep(banded.join(size, "bucket").select("bucket", "node", "size"))
+    members = keep(shared.join(shared.groupBy("node").agg(F.sum(F.col("size") - 1).alias("company")), "node").drop("size"))
+    texts = rows.withColumnRenamed("doc_id", "node")
     for count in LEADERS:
         if members.isEmpty():
             break
@@ -192,6 +193,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         rest = members.join(leaders.withColumnRenamed("leader", "node"), ["bucket", "node"], "left_anti")
         split = rest.join(classes, "node").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         members = keep(rest.join(split.select("bucket"), "bucket"))
+        if count == LEADERS[0]:
+            texts = keep(texts.join(members.select("node").distinct(), "node", "left_semi"))
     if not members.isEmpty():
         links = keep(similar_pairs(agreeing_in_blocks(members, classes, signed, texts), texts))
         if not links.isEmpty():

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakekit.llm import near_duplicates
 from lakekit.llm.decontamination import drop_leaks, find_leaks, greedy_tiles
 from lakekit.llm.inner_product_search import largest_inner_products
 from lakekit.llm.licenses import SENTENCES, LicenceRules, find_licenses
@@ -52,6 +53,30 @@ def test_near_duplicate_classes_equal_brute_force(spark, sf):
     assert found == {d: find(d) for d in ids}
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """Variants of one text, some close to each other only, give the same classes without any leader."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    variants = []
+    for i in range(60):
+        text = words(0, 200).split()
+        for at in range(i % 12, 200, 13 if i % 2 else 40):
+            text[at] = f"x{i // 3}"
+        variants.append((i, " ".join(text)))
+    docs = spark.createDataFrame(variants, "doc_id bigint, text string")
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for _, t in variants]
+    label = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < 60
+    led = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "LEADERS", ())
+    unled = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert led == unled == dict(enumerate(label))
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(odd_docs).collect()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8}
