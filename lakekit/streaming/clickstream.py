@@ -46,10 +46,11 @@ from lakekit.plans.commerce import (
 )
 from lakekit.functions import ratio
 from lakekit.session import cut_lineage
-from lakekit.sources.files import check_schema
+from lakekit.sources.files import SchemaMismatch, check_schema
 
 log = logging.getLogger(__name__)
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("event_time", T.StringType()),
@@ -141,8 +142,8 @@ def _bucket(c) -> F.Column:
 class EventIngest:
     """Append each drop of event files to ``<root>/shop_events_raw`` exactly once.
 
-    Use :meth:`start` for a running stream, or pass :meth:`process_batch` to
-    ``foreachBatch`` yourself.
+    The stream carries the paths of new files, not their rows: a file's own
+    schema must be compared before it is read with the declared one.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = EVENT_SCHEMA):
@@ -172,7 +173,7 @@ class EventIngest:
         for path in batch.inputFiles():
             try:
                 check_schema(self.schema, self.spark.read.parquet(path).schema, f"file {path}")
-            except Exception as e:  # any unreadable or mismatching file rejects the drop
+            except SchemaMismatch as e:  # other errors stop the stream, which then tries the drop again
                 return str(e)
         return None
 
@@ -193,12 +194,18 @@ class EventIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.ingest(batch, batch_id)
 
+    def process_files(self, files: DataFrame, batch_id: int) -> None:
+        """Process the drop made of the listed ``files`` (column ``path``)."""
+        paths = [r["path"] for r in files.select("path").collect()]
+        if paths:
+            self.process_batch(self.spark.read.schema(self.schema).parquet(*paths), batch_id)
+
     def start(
         self, source: str, checkpoint: str, available_now: bool = True, interval: str = "300 seconds"
     ) -> StreamingQuery:
         """Stream the drops under ``source`` (a folder or glob) into the tables."""
-        stream = self.spark.readStream.schema(self.schema).parquet(source)
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        files = self.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(source).select("path")
+        writer = files.writeStream.foreachBatch(self.process_files).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 

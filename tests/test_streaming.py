@@ -47,16 +47,18 @@ def test_clickstream_refresh_equals_batch(spark, sf, scratch_dir):
 
 def test_drop_with_wrong_schema_is_rejected_whole(spark, sf, scratch_dir):
     ingest = EventIngest(spark, f"{scratch_dir}/tables")
+    run = lambda: ingest.start(f"{scratch_dir}/drops/*", f"{scratch_dir}/checkpoint").awaitTermination()
     _write_drops(spark, sf, "shop_events", scratch_dir, [0])
-    bad = spark.read.parquet(f"{sf}/shop_events.parquet").limit(5).withColumn("price", F.col("price").cast("string"))
-    bad.coalesce(1).write.parquet(f"{scratch_dir}/late/bad")
-    ingest.start(f"{scratch_dir}/drops/*", f"{scratch_dir}/checkpoint").awaitTermination()
+    run()
     good_rows = ingest.events().count()
-    batch = spark.read.parquet(f"{scratch_dir}/late/bad")
-    assert ingest.ingest(batch, 99) is None
+    bad = spark.read.parquet(f"{sf}/shop_events.parquet").limit(5).drop("brand").withColumn("extra", F.lit(1))
+    bad.coalesce(1).write.parquet(f"{scratch_dir}/drops/bad")
+    run()
     assert ingest.events().count() == good_rows
-    statuses = {r["load_id"]: r["status"] for r in ingest.loads().collect()}
-    assert statuses[99] == "rejected"
+    _write_drops(spark, sf, "shop_events", scratch_dir, [1])
+    run()
+    assert ingest.events().count() > good_rows
+    assert [r["status"] for r in ingest.loads().orderBy("load_id").collect()] == ["appended", "rejected", "appended"]
 
 
 def test_amount_stats_stream_publishes_audited_refreshes(spark, sf, scratch_dir):
