@@ -85,9 +85,11 @@ def publish_if_passed(
 
 
 def files_fingerprint(spark: SparkSession, source: str) -> str:
-    """A stable id for the set of files under ``source`` (their sorted paths)."""
-    files = sorted(spark.read.parquet(source).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """An id for the files under ``source`` that changes with their paths, lengths or modification times."""
+    about = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(source).select(F.xxhash64(*about).alias("file")).distinct()
+    total = files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()[:16]
 
 
 def trip_amount_data_product(
@@ -101,8 +103,8 @@ def trip_amount_data_product(
     """Import trips, compute daily stats, stage, audit and publish ``amountStatsTable``.
 
     The trip files are imported into the input table ``tripsTable`` as one
-    load whose id is the files' fingerprint, so importing the same files
-    again adds nothing; the table is created from the files' schema when
+    load whose id is the files' fingerprint: importing the same files again
+    adds nothing, and changed files replace the earlier load; the table is created from the files' schema when
     missing. Returns the computed rows whether or not they were published.
     Without ``root`` the product lives in the warehouse under a folder named
     after the source location.
@@ -113,7 +115,7 @@ def trip_amount_data_product(
     history = TableHistory(spark, root)
     files = spark.read.parquet(source)
     history.write_audit_publish(
-        "tripsTable", files, [], "APPEND", load_id=files_fingerprint(spark, source), job_id="import_trips"
+        "tripsTable", files, [], "REPLACE", load_id=files_fingerprint(spark, source), job_id="import_trips"
     )
     imported = history.read("tripsTable", with_seq=False)
     staged_path = f"{root}/amountStatsTable_staged"

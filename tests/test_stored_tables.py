@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from lakekit.functions.scalar import parse_yes_no
+from lakekit.plans.data_product import trip_amount_data_product
 from lakekit.plans.filings import classify_documents
 from lakekit.plans.tips import train_validation_test_split
 from lakekit.sources.store import materialize, read_stored
@@ -41,3 +42,14 @@ def test_split_does_not_depend_on_the_files(spark, sf, scratch_dir):
     key = ["pickup_datetime", "tips", "split"]
     sets = [sorted(map(tuple, train_validation_test_split(spark, d).select(*key).collect()), key=str) for d in (sf, scratch_dir)]
     assert sets[0] == sets[1] and len(sets[0]) > 0
+
+
+def test_changed_trip_files_replace_the_earlier_import(spark, sf, scratch_dir):
+    trips = spark.read.parquet(f"{sf}/yellow_trips.parquet").limit(50)
+    source = f"{scratch_dir}/yellow_trips.parquet"
+    means = []
+    for total in (1.0, 9.0):
+        trips.withColumn("Total_amount", F.lit(total)).coalesce(1).write.mode("overwrite").parquet(source)
+        stats = trip_amount_data_product(spark, scratch_dir, root=f"{scratch_dir}/product")
+        means.append({row["avgTotal"] for row in stats.collect()})
+    assert means == [{1.0}, {9.0}]
