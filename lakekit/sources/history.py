@@ -121,8 +121,10 @@ class TableHistory:
 
     # -- writing -------------------------------------------------------------
     def table_schema(self, table: str) -> T.StructType | None:
+        """Columns of the table's visible loads; before the first publication, those of any staged load."""
+        visible = self.visible_loads(table)
         try:
-            schema = self.spark.read.parquet(self.data_path(table)).schema
+            schema = self.spark.read.parquet(self._load_path(table, visible[-1][0]) if visible else self.data_path(table)).schema
         except AnalysisException:
             return None
         return T.StructType([f for f in schema.fields if f.name != "load_id"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakekit.operators.quality import condition, no_nulls
 from lakekit.plans import runs
+from lakekit.sources.files import SchemaMismatch
 from lakekit.sources.history import HistoryError, TableHistory
 
 
@@ -92,3 +93,14 @@ def test_condition_guard_fails_the_child_step(spark):
 def test_unknown_table_fails_clearly(spark, scratch_dir):
     with pytest.raises(HistoryError):
         TableHistory(spark, scratch_dir).read("missing")
+
+
+def test_append_is_compared_with_the_replacing_load(spark, scratch_dir):
+    history = TableHistory(spark, f"{scratch_dir}/replaced")
+    old, new = spark.range(3), spark.range(2).withColumn("name", F.lit("n"))
+    history.write_audit_publish("t", old, mode="APPEND")
+    history.write_audit_publish("t", new, mode="REPLACE")
+    history.write_audit_publish("t", new, mode="APPEND")
+    assert history.read("t").count() == 4
+    with pytest.raises(SchemaMismatch):
+        history.write_audit_publish("t", old, mode="APPEND")
