@@ -92,8 +92,10 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> dict[st
     return {"intercept": float(intercept), **{f: float(b) for f, b in zip(features, beta)}}
 
 
-def predict(df: DataFrame, coefficients: dict[str, float], name: str = "prediction") -> DataFrame:
-    """Add the linear prediction ``intercept + sum(coefficient x feature)``."""
+def predict(df: DataFrame, coefficients: dict[str, float] | None, name: str = "prediction") -> DataFrame:
+    """Add the linear prediction ``intercept + sum(coefficient x feature)``; null without coefficients."""
+    if coefficients is None:
+        return df.withColumn(name, F.lit(None).cast("double"))
     expr = F.lit(coefficients["intercept"])
     for f, b in coefficients.items():
         if f != "intercept":

@@ -93,11 +93,11 @@ def documents_to_text(
         docs = docs.where(F.col("company").isNull() | (F.col("company") != F.lit(skip_company)))
     converted = map_calls(docs, converter, "content", "converted", T.StringType(), workers=workers, max_attempts=1)
     return converted.select(
-        "stem", "company", "year", "quarter", text_before(F.col("converted"), marker).alias("markdown_text"), "error"
+        "path", "stem", "company", "year", "quarter", text_before(F.col("converted"), marker).alias("markdown_text"), "error"
     )
 
 
-def filing_markdown(
+def _report_texts(
     spark: SparkSession,
     data_dir: str,
     converter: Callable[[bytes], str],
@@ -105,7 +105,7 @@ def filing_markdown(
     skip_company: str | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Markdown of each listed report; replaces table ``sec_10_q_markdown``.
+    """Markdown of each listed report with the report's path; replaces table ``sec_10_q_markdown``.
 
     The manifest columns and the file bytes come from one scan of the file
     listing, so no join between listing and contents is needed.
@@ -116,6 +116,18 @@ def filing_markdown(
     return materialize(documents_to_text(docs, converter, marker, skip_company), "sec_10_q_markdown", root=root)
 
 
+def filing_markdown(
+    spark: SparkSession,
+    data_dir: str,
+    converter: Callable[[bytes], str],
+    marker: str = MARKER,
+    skip_company: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Markdown of each listed report; replaces table ``sec_10_q_markdown``."""
+    return _report_texts(spark, data_dir, converter, marker, skip_company, root).drop("path")
+
+
 def convert_reports(
     spark: SparkSession, data_dir: str, converter: Callable[[bytes], str], batch_size: int = 96, workers: int = 12
 ) -> DataFrame:
@@ -141,11 +153,11 @@ def parse_records(replied: DataFrame) -> tuple[DataFrame, DataFrame]:
     one that is not (or a failed call) quarantines its document with the
     reason, and fields that do not parse are null.
     """
-    parsed = replied.withColumn("records", F.from_json("reply", RECORD_SCHEMA))
-    bad = parsed.where(F.col("records").isNull()).select(
-        "stem", "company", "year", "quarter", "reply", F.coalesce("error", F.lit("reply is not a JSON list")).alias("error")
+    is_list = F.json_array_length("reply").isNotNull()
+    bad = replied.where(~is_list).select(
+        "path", "stem", "company", "year", "quarter", "reply", F.coalesce("error", F.lit("reply is not a JSON list")).alias("reason")
     )
-    good = parsed.where(F.col("records").isNotNull()).select(
+    good = replied.where(is_list).withColumn("records", F.from_json("reply", RECORD_SCHEMA)).select(
         F.col("company").alias("report_company"),
         F.col("year").alias("report_year"),
         F.col("quarter").alias("report_quarter"),
@@ -154,29 +166,49 @@ def parse_records(replied: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select("statement", "time_label", "usd", "year", "report_company", "report_year", "report_quarter"), bad
 
 
-def filing_statements(
+def extract_statements(
     spark: SparkSession,
     data_dir: str,
     converter: Callable[[bytes], str],
     extractor: Callable[[str], str],
     root: str | None = None,
-) -> DataFrame:
-    """Statement records of every report; replaces table ``sec_10_q_tabular_dataset``.
+) -> tuple[DataFrame, DataFrame]:
+    """One run over every report: the stored statement records, and the stored reports whose reply does not parse.
 
-    Replies are stored once and then read twice (records and quarantine), so
-    the model is never asked twice; the table counts as published only if it
-    exists and is non-empty.
+    Replies are stored once and then read twice, so the model is never asked
+    twice. Replaces ``sec_10_q_tabular_dataset`` and ``sec_10_q_quarantine``.
     """
-    markdown = filing_markdown(spark, data_dir, converter, root=root).where(F.col("markdown_text").isNotNull())
-    replied = materialize(ask_extractor(markdown, extractor), "sec_10_q_replies", root=root)
+    texts = _report_texts(spark, data_dir, converter, root=root).where(F.col("markdown_text").isNotNull())
+    replied = materialize(ask_extractor(texts, extractor), "sec_10_q_replies", root=root)
     records, bad = parse_records(replied)
-    materialize(bad, "sec_10_q_quarantine", root=root)
-    stored = materialize(records, "sec_10_q_tabular_dataset", root=root)
-    if stored.limit(1).count() == 0:
+    return materialize(records, "sec_10_q_tabular_dataset", root=root), materialize(bad, "sec_10_q_quarantine", root=root)
+
+
+def filing_statements(
+    spark: SparkSession,
+    data_dir: str,
+    converter: Callable[[bytes], str],
+    extractor: Callable[[str], str],
+    root: str | None = None,
+) -> DataFrame:
+    """Statement records of every report; the job fails when there are none at all."""
+    stored, _ = extract_statements(spark, data_dir, converter, extractor, root=root)
+    if stored.isEmpty():
         raise RuntimeError("sec_10_q_tabular_dataset is empty; nothing to publish")
     return stored
 
 
+def filing_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    converter: Callable[[bytes], str],
+    extractor: Callable[[str], str],
+    root: str | None = None,
+) -> DataFrame:
+    """Reports whose extractor reply is not a JSON list, each with the reply and the reason, for review."""
+    return extract_statements(spark, data_dir, converter, extractor, root=root)[1]
+
+
 def statement_means_of(records: DataFrame) -> DataFrame:
     """Mean ``usd`` per company and statement over all years, periods and copies."""
     return (

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakekit.operators.regression import assign_split, histogram_with_density, least_squares
+from lakekit.operators.regression import assign_split, histogram_with_density, least_squares, predict, r_squared_by
 from lakekit.operators.sampling import sample_rows
 from lakekit.operators.vectors import exact_top_k, ivf_top_k, upsert
 from lakekit.plans import support, tips
@@ -92,6 +92,13 @@ def test_least_squares_matches_numpy_and_flags_collinearity(spark):
     assert least_squares(collinear, ["a", "b", "c"], "y") is None
 
 
+def test_collinear_features_predict_nothing(spark):
+    rows = spark.range(10).select(F.col("id").cast("double").alias("x"), (2.0 * F.col("id")).alias("y"), F.rand(1).alias("label"))
+    predicted = predict(rows, least_squares(rows, ["x", "y"], "label"))
+    assert {r["prediction"] for r in predicted.collect()} == {None}
+    assert r_squared_by(predicted.withColumn("all", F.lit(1)), "label", "prediction", "all").first()["r2"] is None
+
+
 def test_iterative_fit_reaches_exact_coefficients(spark, sf):
     exact = {r["term"]: r["coefficient"] for r in tips.linear_tip_coefficients(spark, sf).collect()}
     iterative = tips.iterative_tip_coefficients(spark, sf).collect()
