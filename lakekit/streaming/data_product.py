@@ -12,13 +12,14 @@ published table readable and its stage kept for inspection.
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakekit.functions import day_first_date
 from lakekit.plans.data_product import AMOUNT_STATS_CONTRACT, publish_if_passed
 
 log = logging.getLogger(__name__)
@@ -36,9 +37,20 @@ EXACT = "decimal(38,9)"
 
 
 class AmountStatsRefresh:
-    """Refresh, audit and publish ``amountStatsTable`` under ``root`` after every trip drop."""
+    """Refresh, audit and publish ``amountStatsTable`` under ``root`` after every trip drop.
 
-    def __init__(self, spark: SparkSession, root: str, run_date: str, now: datetime | str, contract: dict = AMOUNT_STATS_CONTRACT):
+    Each drop is fresh or stale by its latest pickup day at the time it is
+    processed, unless ``run_date`` and ``now`` fix them, as in a replay of old drops.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        run_date: str | None = None,
+        now: datetime | str | None = None,
+        contract: dict = AMOUNT_STATS_CONTRACT,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_date = run_date
@@ -61,8 +73,13 @@ class AmountStatsRefresh:
         partials.write.mode("overwrite").parquet(self.path(f"day_partials/load_id={batch_id}"))
         staged_path = self.path(f"amountStatsTable_staged/batch={batch_id}")
         self.product().write.mode("overwrite").parquet(staged_path)
+        latest = F.date_format(F.max(day_first_date("tpep_pickup_datetime")), "dd/MM/yyyy")
         passed, _ = publish_if_passed(
-            self.spark.read.parquet(staged_path), self.path("amountStatsTable"), self.contract, self.now, self.run_date
+            self.spark.read.parquet(staged_path),
+            self.path("amountStatsTable"),
+            self.contract,
+            self.now or datetime.now(timezone.utc),
+            self.run_date or trips.agg(latest).first()[0] or "",
         )
         log.info("refresh %s %s", batch_id, "published" if passed else "kept staged (audit failed)")
 

@@ -72,6 +72,17 @@ def test_amount_stats_stream_publishes_audited_refreshes(spark, sf, scratch_dir)
     assert stale.product().count() == job.published().count()
 
 
+def test_each_drop_is_judged_at_its_own_time(spark, scratch_dir):
+    job = AmountStatsRefresh(spark, f"{scratch_dir}/tables")
+    # Trips made up for the test.
+    drop = lambda day: spark.range(3).select(day.alias("tpep_pickup_datetime"), *[F.lit(1.0).alias(c) for c in ("Tip_amount", "Tolls_amount", "Total_amount")])
+    job.process_batch(drop(F.lit("10/03/2024")), 0)
+    job.process_batch(drop(F.lit(None).cast("string")), 1)
+    assert not os.path.exists(f"{scratch_dir}/tables/amountStatsTable")
+    job.process_batch(drop(F.date_format(F.current_date(), "dd/MM/yyyy")), 2)
+    assert job.published().count() == 2
+
+
 def test_approximate_session_stream_equals_batch_sketches(spark, sf, scratch_dir):
     from lakekit.plans.commerce import approx_hourly_brand_sessions
     from lakekit.streaming.clickstream import read_approx_hourly_sessions, start_approx_hourly_sessions
