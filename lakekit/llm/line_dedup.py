@@ -1,11 +1,11 @@
 """Removal of line passages that the corpus already holds, with DataFrame functions alone.
 
-Texts are cut into chunks of lines at places that only the lines around them
-choose: a hash rolling over two neighbouring lines ends a chunk at every value
-divisible by a small number. A passage inserted elsewhere is so cut in the
-same way, whatever stands before it. A chunk of several lines that occurred
-before, in an earlier document or earlier in the same one, is removed once its
-bytes have been compared with the first occurrence.
+Texts are cut into chunks at places that only the next line chooses: each line
+that is not blank begins one. A passage inserted elsewhere is so cut in the
+same way, whatever stands around it. Every two neighbouring chunks are then
+looked up in the whole corpus by a 128-bit digest. Where the same two occurred
+before, in an earlier document or earlier in the same one, both are removed, so
+repeated passages of any length go from their first line to their last.
 """
 
 from __future__ import annotations
@@ -13,22 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A chunk ends on average after this many lines.
-CHUNK_LINES = 4
+from lakekit.llm.kept import keep
 
 
-def line_chunks(text: Column, every: int = CHUNK_LINES) -> Column:
-    """The text's chunks in order, as texts; joined by line feeds they are the text again."""
-    lines = F.split(text, "\n", -1)
-    ends = lambda hashes: F.filter(
-        F.sequence(F.lit(1), F.size(hashes)),
-        lambda i: (i == F.size(hashes)) | ((i > 1) & (F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(every)) == 0)),
-    )
-    cut = lambda lines, ends: F.transform(
-        ends,
-        lambda end, i: F.array_join(F.slice(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, i - 1), F.lit(0))), "\n"),
-    )
-    return with_value(lines, lambda ls: with_value(with_value(F.transform(ls, lambda line: F.xxhash64(line)), ends), lambda es: cut(ls, es)))
+def line_chunks(text: Column) -> Column:
+    """The text's lines in order, each with the blank lines below it; joined by line feeds they are the text again."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)", -1)
 
 
 def with_value(value: Column, use) -> Column:
@@ -36,25 +26,36 @@ def with_value(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def pair_digests(text: Column) -> Column:
+    """A digest of every two neighbouring chunks, without the blank lines below the second; null where the first is blank."""
+    both = lambda first, second: F.concat_ws("\n", first, F.substring_index(second, "\n", 1))
+    digest = lambda first, second: F.when(first.rlike(r"\S"), F.unhex(F.substring(F.sha2(both(first, second), 256), 1, 32)))
+    return with_value(line_chunks(text), lambda chunks: F.transform(F.slice(chunks, F.lit(2), F.size(chunks)), lambda second, i: digest(F.get(chunks, i), second)))
+
+
+def without_pairs(text: Column, pairs: Column) -> Column:
+    """The text without the two chunks that begin at each of the ascending places ``pairs``."""
+    last = lambda i: F.coalesce(F.get(pairs, i - 1), F.lit(-2))
+    between = lambda chunks: F.transform(F.concat(pairs, F.array(F.size(chunks))), lambda at, i: F.slice(chunks, last(i) + 3, F.greatest(at - last(i) - 2, F.lit(0))))
+    return F.array_join(with_value(line_chunks(text), lambda chunks: F.flatten(between(chunks))), "\n")
+
+
 def drop_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every repeated chunk of two or more lines taken out of ``text``.
+    """``docs`` with every repeated passage of two or more lines taken out of ``text``.
 
-    The first occurrence, by document id and place, stays. All rows stay too,
-    some with an empty text; null texts stay null. Rows without an id, and
-    chunks of a single line, are left as they are. Rows that repeat an id are
-    treated as one document each time.
+    A line goes when it and a neighbour, blank lines aside, stand together at
+    an earlier place too. The first occurrence, by document id and place,
+    stays. All rows stay too, some with an empty text; null texts stay null.
+    Rows without an id, and repeated single lines, are left as they are. Rows
+    that repeat an id are treated as one document each time.
     """
     key, place = F.col(f"`{doc_id}`"), F.struct("id", "at")
     texts = docs.where(key.isNotNull() & F.col(f"`{text}`").contains("\n")).select(key.alias("id"), F.col(f"`{text}`").alias("body"))
-    chunks = texts.select("id", F.posexplode(line_chunks(F.col("body"))).alias("at", "chunk")).where(F.col("chunk").contains("\n"))
-    hashed = chunks.select("id", "at", F.xxhash64("chunk").alias("hash"))
-    first = hashed.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("hash", "first")
-    suspects = hashed.join(first, "hash").groupBy("id").agg(F.collect_set("hash").alias("suspects"))
-    again = texts.join(suspects, "id").select("id", "suspects", F.posexplode(line_chunks(F.col("body"))).alias("at", "chunk"))
-    found = again.withColumn("hash", F.xxhash64("chunk")).where(F.col("chunk").contains("\n") & F.array_contains("suspects", F.col("hash")))
-    kept = found.groupBy("hash").agg(F.min_by("chunk", place).alias("original"), F.min(place).alias("first"))
-    repeated = found.join(kept, "hash").where((F.col("chunk") == F.col("original")) & (place > F.col("first")))
-    removed = repeated.groupBy(F.col("id").alias("__id")).agg(F.collect_set("at").alias("__removed"))
-    left = F.filter(line_chunks(F.col(f"`{text}`")), lambda chunk, at: ~F.array_contains("__removed", at))
-    cleaned = F.when(F.col("__removed").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(left, "\n"))
+    pairs = texts.select("id", F.posexplode(pair_digests(F.col("body"))).alias("at", "digest")).where("digest IS NOT NULL")
+    # Stored, so that the join below can split the rows of a very common pair.
+    first = keep(pairs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first"))
+    overlaps = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at") + 1)
+    repeated = pairs.join(first, "digest").where((place > F.col("first")) & ~overlaps)
+    removed = repeated.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("at")).alias("__removed"))
+    cleaned = F.when(F.col("__removed").isNull(), F.col(f"`{text}`")).otherwise(without_pairs(F.col(f"`{text}`"), F.col("__removed")))
     return docs.join(removed, key == F.col("__id"), "left").select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])

@@ -113,6 +113,23 @@ def test_line_chunks_join_to_the_text_and_repeats_go(spark):
     assert len(cleaned[2]) < 0.5 * len(rows[1][1]) and cleaned[2].startswith("another start")
 
 
+def test_repeated_lines_equal_brute_force(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
+    blank = [(-4, "a\n\nb\n\nc"), (-3, "\n \nd\na\n\nb\ne"), (-2, "f\nf\nf\nf\nf"), (-1, "g\na\nb")]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_chunks(docs.union(spark.createDataFrame(blank, docs.schema))).collect()}
+    assert [found.pop(i) for i, _ in blank] == ["a\n\nb\n\nc", "\n \nd\ne", "f\nf", "g\na\nb"]
+    seen, shortened = {}, 0
+    for row in docs.orderBy("doc_id").collect():
+        lines, gone = (row["text"] or "").split("\n"), set()
+        assert all(line.strip() for line in lines) or len(lines) == 1
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if seen.setdefault(pair, (row["doc_id"], i)) not in [(row["doc_id"], i), (row["doc_id"], i - 1)]:
+                gone |= {i, i + 1}
+        shortened += bool(gone)
+        assert (found[row["doc_id"]] or "") == "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    assert shortened > 10
+
+
 def test_leaks_are_found_in_any_order_and_clean_texts_stay(spark, odd_docs):
     item = words(500, 40)
     moved = f"{words(520, 20)} between {words(500, 20)}"
