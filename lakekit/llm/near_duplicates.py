@@ -1,10 +1,11 @@
 """Near-duplicate classes of documents by probability MinHash.
 
-Each distinct five-word shingle of a text is a Poisson process whose rate is
-its weight; every arrival falls into one register of the signature, and the
-first arrival in a register wins it. Two signatures then agree in a register
-with the probability Jaccard similarity of the texts. A text's later arrivals
-are not drawn once they cannot win any register.
+Each distinct five-word shingle of a text is a Poisson process; every arrival
+falls into one register of the signature, and the first arrival in a register
+wins it. All processes have the same rate, however often a shingle occurs, so
+two signatures agree in a register with the probability that links are defined
+by: the share of distinct shingles that the texts have in common. A text's later
+arrivals are not drawn once they cannot win any register.
 
 Equal texts are put together first. Bands of the signatures deal the rest into
 buckets. In each bucket the texts that share most buckets with others, the
@@ -46,7 +47,7 @@ BLOCK = 1024
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def signatures(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray, registers: int) -> np.ndarray:
+def signatures(keys: np.ndarray, starts: np.ndarray, registers: int) -> np.ndarray:
     """Probability MinHash signatures, one row of 32-bit values per text.
 
     ``keys`` are distinct within each text; the keys of text i lie in
@@ -61,34 +62,28 @@ def signatures(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray, regist
         while draws < until:
             draws += 1
             random = mix(keys + np.uint64(draws * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-            time = time - np.log(((random >> np.uint64(24)).astype(float) + 0.5) * 2.0**-40) / weights
+            time = time - np.log(((random >> np.uint64(24)).astype(float) + 0.5) * 2.0**-40)
             register = ((random & np.uint64(0xFFFFFF)) * np.uint64(registers) >> np.uint64(24)).astype(np.int64)
             arrival = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
             np.minimum.at(best, owner * registers + register, arrival | (keys & np.uint64(0xFFFFFFFF)))
         last = best.reshape(texts, registers).max(axis=1)
         open_ = (last == UNSET)[owner] | (time < (last >> np.uint64(32)).astype(np.uint32).view(np.float32)[owner])
-        keys, weights, owner, time = keys[open_], weights[open_], owner[open_], time[open_]
+        keys, owner, time = keys[open_], owner[open_], time[open_]
         until += min(until, 32)
     return (best & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(texts, registers)
 
 
-def text_signatures(texts: pa.Array, registers: int, weighted: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the texts' distinct shingles, and their number.
-
-    A shingle weighs one plus the logarithm of its count, or always one if not ``weighted``.
-    """
+def text_signatures(texts: pa.Array, registers: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of the texts' distinct shingles, and their number."""
     words = split_words(texts)
     hashes, starts = shingles(hash_words(words.vocabulary)[words.codes], words.starts, SHINGLE)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts))
     order = np.argsort(mix(hashes + owner * np.uint64(0x9E3779B97F4A7C15)), kind="stable")
     hashes, owner = hashes[order], owner[order]
     first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])) if len(hashes) else order
-    counts = np.diff(np.concatenate([first, [len(hashes)]]))
-    by_text = np.argsort(owner[first], kind="stable")
-    first, counts = first[by_text], counts[by_text]
+    first = first[np.argsort(owner[first], kind="stable")]
     sizes = np.bincount(owner[first].astype(np.int64), minlength=len(texts))
-    weights = 1 + np.log2(counts) if weighted else np.ones(len(counts))
-    return signatures(hashes[first], weights, np.concatenate([[0], np.cumsum(sizes)]), registers), sizes
+    return signatures(hashes[first], np.concatenate([[0], np.cumsum(sizes)]), registers), sizes
 
 
 def sign_documents(docs: DataFrame, text: str) -> DataFrame:
@@ -112,7 +107,7 @@ def finer_signatures(texts: DataFrame) -> DataFrame:
     """``node, fine``: long signatures that estimate the share of common distinct shingles."""
 
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
-        return lambda block: [pa.array([r.tobytes() for r in text_signatures(block, FINE, weighted=False)[0].astype(np.uint8)], pa.binary())]
+        return lambda block: [pa.array([r.tobytes() for r in text_signatures(block, FINE)[0].astype(np.uint8)], pa.binary())]
 
     return map_texts(texts.select("node", "text"), "text", [T.StructField("fine", T.BinaryType())], compute, keep_text=False)
 

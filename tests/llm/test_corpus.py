@@ -77,6 +77,13 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert led == unled == dict(enumerate(label))
 
 
+def test_near_duplicates_whose_differences_repeat(spark):
+    """Pairs that share 0.89 of their distinct shingles, while the others occur 32 times each."""
+    text = lambda pair, side: f"{words(10_000 * pair, 904)} {' '.join([words(10_000 * pair + 1000 * side, 50)] * 32)}"
+    docs = spark.createDataFrame([(2 * pair + side, text(pair, side + 1)) for pair in range(10) for side in (0, 1)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()} == {i: i // 2 * 2 for i in range(20)}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(odd_docs).collect()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8}
