@@ -36,6 +36,11 @@ SENTENCES = {
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl-library": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl2-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "agpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "reserved": "All rights reserved",
@@ -49,6 +54,9 @@ RULES = {
     "ISC": [["isc-grant"]],
     "GPL-3.0-or-later": [["gpl-free"]],
     "GPL-2.0-or-later": [["gpl2-free"]],
+    "LGPL-3.0-or-later": [["lgpl-free"], ["lgpl-library"]],
+    "LGPL-2.1-or-later": [["lgpl2-free"], ["lgpl2-library"]],
+    "AGPL-3.0-or-later": [["agpl-free"]],
     "MPL-2.0": [["mpl-grant"]],
     "Unlicense": [["unlicense"]],
     "all-rights-reserved": [["reserved"]],
@@ -77,6 +85,9 @@ HINT = r"(?i)licen[cs]e|permi|redistribut|free software|public domain|rights res
 #: Sentences end before white space that a digit does not follow, or at a line that is empty but for comment marks.
 SENTENCE = re.compile(r"(?<=[.:;!?])[\"')]*\s+(?=\D)|\n[\s*#/;%-]*\n")
 LINE = re.compile(r"\n")
+SPDX_ID = r"\(*[A-Za-z0-9]+(?:[-.:][A-Za-z0-9]+)*\+?\)*"
+#: A declaration of one licence, or of several joined by operators, in SPDX identifiers.
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)", re.IGNORECASE)
 
 
 def reduce_sentence(sentence: str) -> str:
@@ -84,15 +95,15 @@ def reduce_sentence(sentence: str) -> str:
     return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
 
 
-def known_sentences() -> tuple[dict[str, str], dict[tuple[str, ...], str]]:
+def known_sentences(sentences: dict[str, str], notices: dict[str, list[list[str]]]) -> tuple[dict[str, str], dict[tuple[str, ...], str]]:
     """Identifier of each reduced sentence, and the licence of each identifier sequence."""
     ids, rules = {}, {}
-    for name, sentence in SENTENCES.items():
+    for name, sentence in sentences.items():
         parts = [reduce_sentence(part) for part in SENTENCE.split(sentence)]
         ids |= {part: f"{name}-{i}" for i, part in enumerate(parts)}
-    for licence, notices in RULES.items():
-        for notice in notices:
-            rules[tuple(ids[reduce_sentence(part)] for name in notice for part in SENTENCE.split(SENTENCES[name]))] = licence
+    for licence, sequences in notices.items():
+        for notice in sequences:
+            rules[tuple(ids[reduce_sentence(part)] for name in notice for part in SENTENCE.split(sentences[name]))] = licence
     for licence, names in NAMES.items():
         for name in names:
             for article in ("", "the "):
@@ -107,9 +118,12 @@ def known_sentences() -> tuple[dict[str, str], dict[tuple[str, ...], str]]:
 class LicenceRules:
     """The known sentences and rules, ready to match texts."""
 
-    def __init__(self):
-        self.ids, self.rules = known_sentences()
+    def __init__(self, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES):
+        self.ids, self.rules = known_sentences(sentences, rules)
         self.longest = max(map(len, self.rules))
+        # The longest word of a sentence that has no hint is one itself.
+        others = {max(sentence.split(), key=len) for sentence in self.ids if sentence and not re.search(HINT, sentence)}
+        self.hint = "|".join([HINT, *sorted(others)])
 
     def sentences(self, text: str) -> list[tuple[str, int, int]]:
         """Known sentences of the text in order, each with its span; a sentence may run over lines or fill one."""
@@ -124,8 +138,8 @@ class LicenceRules:
         return found
 
     def notices(self, text: str) -> list[dict]:
-        """Licence notices in order; at each sentence the longest rule wins."""
-        known, found, at = self.sentences(text), [], 0
+        """Licence notices in order; at each sentence the longest rule wins. An SPDX declaration is a notice of one sentence."""
+        known, found, at = self.sentences(text), declared(text), 0
         while at < len(known):
             for length in range(min(self.longest, len(known) - at), 0, -1):
                 licence = self.rules.get(tuple(name for name, _, _ in known[at : at + length]))
@@ -133,7 +147,18 @@ class LicenceRules:
                     found.append({"license": licence, "start": known[at][1], "end": known[at + length - 1][2], "sentences": length})
                     break
             at += length
-        return found
+        return sorted(found, key=lambda notice: notice["start"])
+
+
+def declared(text: str) -> list[dict]:
+    """The text's SPDX declarations as notices, each with the licence expression as it stands there."""
+    found = []
+    for match in SPDX.finditer(text):
+        licence = match[1]
+        while licence.endswith(")") and licence.count(")") > licence.count("("):
+            licence = licence[:-1]
+        found.append({"license": licence, "start": match.start(), "end": match.start(1) + len(licence), "sentences": 1})
+    return found
 
 
 def spans(cut: re.Pattern, text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -142,20 +167,23 @@ def spans(cut: re.Pattern, text: str, start: int, end: int) -> list[tuple[int, i
     return list(zip([start, *(b for _, b in cuts)], [*(a for a, _ in cuts), end]))
 
 
-def mark_licenses(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
+def mark_licenses(
+    docs: DataFrame, text: str = "text", keep_text: bool = True, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES
+) -> DataFrame:
     """``docs`` with the array ``licenses`` of notices in each whole text: licence, span in characters and number of sentences.
 
-    Null and empty texts have none.
+    Null and empty texts have none. ``sentences`` and ``rules`` take the place
+    of SENTENCES and RULES and have their form.
     """
     kind = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), *(T.StructField(c, T.IntegerType()) for c in ("start", "end", "sentences"))]))
 
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
-        rules = LicenceRules()
+        known = LicenceRules(sentences, rules)
         arrow = pa.list_(pa.struct([("license", pa.string()), *((c, pa.int32()) for c in ("start", "end", "sentences"))]))
 
         def apply(texts: pa.Array) -> list[pa.Array]:
-            hinted = pc.match_substring_regex(texts, HINT).to_pylist()
-            return [pa.array([rules.notices(texts[i].as_py()) if hint else [] for i, hint in enumerate(hinted)], arrow)]
+            hinted = pc.match_substring_regex(texts, known.hint).to_pylist()
+            return [pa.array([known.notices(texts[i].as_py()) if hint else [] for i, hint in enumerate(hinted)], arrow)]
 
         return apply
 

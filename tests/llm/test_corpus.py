@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakekit.llm import near_duplicates
 from lakekit.llm.decontamination import drop_leaks, find_leaks, greedy_tiles
 from lakekit.llm.inner_product_search import largest_inner_products
-from lakekit.llm.licenses import SENTENCES, LicenceRules, find_licenses
+from lakekit.llm.licenses import RULES, SENTENCES, LicenceRules, find_licenses, mark_licenses
 from lakekit.llm.line_dedup import drop_repeated_chunks, line_chunks
 from lakekit.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from lakekit.llm.quality import fit_quality, score_quality
@@ -160,6 +160,15 @@ def test_licence_notices(spark, odd_docs):
     assert find_licenses(odd_docs).count() == 0
 
 
+def test_licences_of_source_files_and_own_sentences(spark):
+    lesser = SENTENCES["lgpl2-library"].replace(" ", "\n * ", 3)
+    texts = [f"/* {lesser}. */", f"{SENTENCES['agpl-free']}.", "# SPDX-License-Identifier: MIT\nx = 1", "/* (SPDX-License-Identifier: (MIT OR GPL-2.0+) AND ISC) */", "Take it and be happy."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    marked = mark_licenses(docs, sentences=SENTENCES | {"happy": "Take it and be happy"}, rules=RULES | {"Happy": [["happy"]]})
+    found = [[n["license"] for n in r["licenses"]] for r in marked.orderBy("doc_id").collect()]
+    assert found == [["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["MIT"], ["(MIT OR GPL-2.0+) AND ISC"], ["Happy"]]
+
+
 def test_inner_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(900, 16)) * 0.1 + draw.normal(size=(6, 16))[draw.integers(0, 6, 900)]
