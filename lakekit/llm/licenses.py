@@ -80,8 +80,8 @@ NAMES = {
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under"]
 SUBJECTS = ["", "This work is", "This project is", "This software is", "This file is", "This document is"]
 
-#: Every known sentence has one of these, so texts without any hold no licence.
-HINT = r"(?i)licen[cs]e|permi|redistribut|free software|public domain|rights reserved|\bunder\b.*(gpl|cc)"
+#: Every known sentence has one of these, whatever stands between its words, so texts without any hold no licence.
+HINT = r"(?i)licen[cs]e|permi|redistribut|free software|public domain|rights reserved|under (the )?(gpl|cc)".replace(" ", "[^a-z0-9]+")
 #: Sentences end before white space that a digit does not follow, or at a line that is empty but for comment marks.
 SENTENCE = re.compile(r"(?<=[.:;!?])[\"')]*\s+(?=\D)|\n[\s*#/;%-]*\n")
 LINE = re.compile(r"\n")

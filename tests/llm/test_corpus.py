@@ -160,6 +160,15 @@ def test_licence_notices(spark, odd_docs):
     assert find_licenses(odd_docs).count() == 0
 
 
+def test_wrapped_licence_sentences_are_searched(spark):
+    known = LicenceRules()
+    for words in map(str.split, known.ids):
+        assert all(re.search(known.hint, f"{' '.join(words[:i])}\n# {' '.join(words[i:])}") for i in range(len(words)))
+    texts = ["Released under the\nGPLv3.", "Released under\nCC BY 4.0.", "All rights\nreserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r["license"] for r in find_licenses(docs).orderBy("doc_id").collect()] == ["GPL-3.0", "CC-BY-4.0", "all-rights-reserved"]
+
+
 def test_licences_of_source_files_and_own_sentences(spark):
     lesser = SENTENCES["lgpl2-library"].replace(" ", "\n * ", 3)
     texts = [f"/* {lesser}. */", f"{SENTENCES['agpl-free']}.", "# SPDX-License-Identifier: MIT\nx = 1", "/* (SPDX-License-Identifier: (MIT OR GPL-2.0+) AND ISC) */", "Take it and be happy."]
