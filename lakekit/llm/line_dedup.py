@@ -47,10 +47,11 @@ def drop_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     an earlier place too. The first occurrence, by document id and place,
     stays. All rows stay too, some with an empty text; null texts stay null.
     Rows without an id, and repeated single lines, are left as they are. Rows
-    that repeat an id are treated as one document each time.
+    that repeat an id are one document per distinct text.
     """
-    key, place = F.col(f"`{doc_id}`"), F.struct("id", "at")
-    texts = docs.where(key.isNotNull() & F.col(f"`{text}`").contains("\n")).select(key.alias("id"), F.col(f"`{text}`").alias("body"))
+    key = F.struct(F.col(f"`{doc_id}`").alias("doc"), F.xxhash64(F.col(f"`{text}`")).alias("text"))
+    place = F.struct("id", "at")
+    texts = docs.where(F.col(f"`{doc_id}`").isNotNull() & F.col(f"`{text}`").contains("\n")).select(key.alias("id"), F.col(f"`{text}`").alias("body"))
     pairs = texts.select("id", F.posexplode(pair_digests(F.col("body"))).alias("at", "digest")).where("digest IS NOT NULL")
     # Stored, so that the join below can split the rows of a very common pair.
     first = keep(pairs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first"))

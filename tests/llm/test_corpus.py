@@ -137,6 +137,11 @@ def test_repeated_lines_equal_brute_force(spark, sf):
     assert shortened > 10
 
 
+def test_repeated_lines_of_texts_with_one_id(spark):
+    docs = spark.createDataFrame([(1, "a\nb"), (2, "a\nb\nc"), (2, "d\ne\nf")], "doc_id bigint, text string")
+    assert sorted(r["text"] for r in drop_repeated_chunks(docs).collect()) == ["a\nb", "c", "d\ne\nf"]
+
+
 def test_leaks_are_found_in_any_order_and_clean_texts_stay(spark, odd_docs):
     item = words(500, 40)
     moved = f"{words(520, 20)} between {words(500, 20)}"
