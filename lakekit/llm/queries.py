@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from lakekit.llm import byte_bpe, token_files
 from lakekit.llm.decontamination import find_leaks
+from lakekit.llm.importance_resampling import resample
 from lakekit.llm.inner_product_search import largest_inner_products
 from lakekit.llm.labelled import held_out
 from lakekit.llm.licenses import find_licenses
 from lakekit.llm.line_dedup import drop_repeated_chunks
+from lakekit.llm.merkle_manifest import prove_rows
 from lakekit.llm.near_duplicates import near_duplicate_classes
 from lakekit.llm.quality import fit_quality, score_quality
 from lakekit.llm.repeated_phrases import repeated_passages
@@ -88,3 +90,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without the passages of lines that the corpus already holds."""
     return drop_repeated_chunks(read_table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a copy of the corpus against the Merkle root of the stored one.
+
+    Half of the copy's documents, chosen by the checksum of their id, have lost their line breaks.
+    """
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = prove_rows(read_table(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], presented={"text": copy})
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, likelier the more their words resemble the benchmark texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
