@@ -12,6 +12,7 @@ from lakekit.llm.decontamination import find_leaks
 from lakekit.llm.importance_resampling import resample
 from lakekit.llm.inner_product_search import largest_inner_products
 from lakekit.llm.labelled import held_out
+from lakekit.llm.language_id import fit_languages, identify_languages
 from lakekit.llm.licenses import find_licenses
 from lakekit.llm.line_dedup import drop_repeated_chunks
 from lakekit.llm.merkle_manifest import prove_rows
@@ -106,3 +107,11 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a quarter of the documents, likelier the more their words resemble the benchmark texts."""
     return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the two thirds of them that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model, keep_text=False).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
