@@ -14,15 +14,16 @@ nearly all the work. Two encoders of distinct words can be plugged in:
 from __future__ import annotations
 
 import gc
-import hashlib
 import json
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -31,12 +32,14 @@ from lakekit.llm.texts import map_texts
 
 #: A blank that begins a piece: anything but white space follows it.
 PIECE = re.compile(r" (?=\S)")
-#: White space in which not every blank begins a piece.
-WIDE = re.compile(r"\s (?:\s|\Z)")
+#: White space in which not every blank begins a piece, for Arrow, whose own \s knows ASCII only.
+WIDE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)"
 #: The published split pattern of this family of tokenizers.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces a Python worker remembers before it drops those out of use.
+#: Words an encoder remembers before it drops those out of use.
 REMEMBERED = 400_000
+#: Texts decoded at once.
+DECODED_ROWS = 1000
 
 
 def read_tokenizer(path: str) -> str:
@@ -174,24 +177,32 @@ class LibraryEncoder:
 
 
 class TextEncoder:
-    """Encode whole texts, remembering the ids of pieces seen before as little-endian 32-bit integers."""
+    """Encode whole texts, remembering the ids of words seen before.
+
+    Only distinct pieces are handled one by one; splitting texts and putting
+    their ids together are Arrow kernels over whole blocks.
+    """
 
     def __init__(self, vocabulary: Vocabulary, encode_words: Callable[[Iterable[bytes]], dict[bytes, list[int]]]):
         self.special = special = vocabulary.special
         self.largest_id = max(vocabulary.bytes)
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.encode_words = encode_words
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes | int, bytes] = {}
 
     @staticmethod
-    def pieces(text: str) -> list[str]:
-        """The text's pieces without the blank before them; the first one, which has none, is marked with a blank."""
-        pieces = PIECE.split(text) if WIDE.search(text) else text.split(" ")
-        pieces[0] = " " + pieces[0]
-        return pieces
+    def pieces(texts: pa.Array) -> pa.Array:
+        """Each text's pieces, without the blank before all but the first."""
+        pieces = pc.split_pattern(texts, " ")
+        wide = pc.match_substring_regex(texts, WIDE)
+        if not pc.any(wide).as_py():
+            return pieces
+        exact = pa.array([PIECE.split(text) for text in texts.filter(wide).to_pylist()], pieces.type)
+        place = pc.if_else(wide, pc.add(pc.cumulative_sum(wide.cast(pa.int64())), len(texts) - 1), pa.array(np.arange(len(texts))))
+        return pa.concat_arrays([pieces, exact]).take(place)
 
     def words(self, piece: str) -> list[bytes | int]:
-        """The words of a marked piece as bytes; special tokens as their ids."""
+        """The words of a piece as bytes; special tokens as their ids. A blank marks a first piece, which had none before it."""
         piece = piece[1:] if piece[0:1] == " " else " " + piece
         if self.cut is None or not self.cut.search(piece):
             return [word.encode() for word in WORD.findall(piece)]
@@ -200,36 +211,51 @@ class TextEncoder:
             parts += [self.special[part]] if part in self.special else [w.encode() for w in WORD.findall(part)]
         return parts
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        pieces = [self.pieces(text) for text in texts]
-        seen = set().union(*pieces)
-        if len(self.known) + len(seen) > REMEMBERED:  # keep what is in use: the common pieces
-            self.known = {piece: ids for piece, ids in self.known.items() if piece in seen}
-        new = seen.difference(self.known)
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces as little-endian 32-bit integers."""
+        split = [self.words(piece) for piece in pieces]
+        words = set().union(*split)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:  # keep what is in use: the common words
+            self.known = {word: self.known[word] for word in words.difference(new)}
+        known = self.known
+        known.update((i, pack("<I", i)) for i in new if isinstance(i, int))
+        known.update((word, pack(f"<{len(ids)}I", *ids)) for word, ids in self.encode_words(w for w in new if isinstance(w, bytes)).items())
+        return [known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words]) for words in split]
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """One array of ids per text, none of which is null."""
+        split = self.pieces(texts.cast(pa.string()))
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))])
+        flat = split.flatten()
+        pieces = flat.dictionary_encode()
+        firsts = pc.binary_join_element_wise(" ", flat.take(pa.array(starts[:-1])), "")
+        codes = pieces.indices.to_numpy().copy()
+        codes[starts[:-1]] = len(pieces.dictionary) + np.arange(len(firsts))
         collecting = gc.isenabled()
         gc.disable()  # nothing made here forms a cycle, and collections would walk all of it again and again
-        split = {piece: self.words(piece) for piece in new}
-        tokens = self.encode_words({w for ws in split.values() for w in ws if isinstance(w, bytes)})
-        for piece, words in split.items():
-            ids = tokens[words[0]] if len(words) == 1 and isinstance(words[0], bytes) else [i for w in words for i in (tokens[w] if isinstance(w, bytes) else (w,))]
-            self.known[piece] = pack(f"<{len(ids)}I", *ids)
+        encoded = self.encode_pieces([*pieces.dictionary.to_pylist(), *firsts.to_pylist()])
         if collecting:
             gc.enable()
-        known = self.known.__getitem__
-        return [b"".join(map(known, p)) for p in pieces]
+        ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
+        ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
+        spread = pa.ListArray.from_arrays(pa.array(ends), ids).take(pa.array(codes))
+        return pa.ListArray.from_arrays(pa.array(spread.offsets.to_numpy()[starts]), spread.values)
 
 
-#: Encoders of this Python worker, which outlives its tasks.
-_encoders: dict[tuple[str, str], TextEncoder] = {}
+@lru_cache(maxsize=1)
+def vocabulary_of(spec: str) -> Vocabulary:
+    """The vocabulary of a tokenizer's JSON text; a Python worker keeps the latest one for its next tasks."""
+    return Vocabulary(spec)
 
 
 def text_encoder(spec: str, method: str = "trie") -> TextEncoder:
-    """This worker's encoder for a tokenizer's JSON text; ``method`` is ``trie`` or ``library``."""
-    key = method, hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _encoders:
-        vocabulary = Vocabulary(spec)
-        _encoders[key] = TextEncoder(vocabulary, TrieEncoder(vocabulary) if method == "trie" else LibraryEncoder(spec))
-    return _encoders[key]
+    """An encoder for a tokenizer's JSON text; ``method`` is ``trie`` or ``library``.
+
+    What it remembers of the texts goes with it, at the end of a task.
+    """
+    vocabulary = vocabulary_of(spec)
+    return TextEncoder(vocabulary, TrieEncoder(vocabulary) if method == "trie" else LibraryEncoder(spec))
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
@@ -244,16 +270,29 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
         encode = text_encoder(broadcast.value)
 
-        def apply(texts: pa.Array) -> list[pa.Array]:
-            encoded = encode(texts.to_pylist())
-            offsets = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])]).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))]
-
-        return apply
+        return lambda texts: [encode(texts)]
 
     return map_texts(docs, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], compute, keep_text)
 
 
+def token_bytes(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of every id, by position; the last entry is empty and stands for ids outside the vocabulary."""
+    return pa.array([vocabulary.bytes.get(i, b"") for i in range(max(vocabulary.bytes) + 2)], pa.binary())
+
+
+def decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The text of each array of ids."""
+    flat = ids.flatten()
+    unknown = len(tokens) - 1
+    flat = pc.fill_null(pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, unknown)), flat, unknown), unknown)
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(flat)), b"")
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # some bytes form no character
+        return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+
+
 def decode_documents(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of each id array in column ``text``.
 
@@ -265,10 +304,11 @@ def decode_documents(docs: DataFrame, tokenizer: str, ids: str = "token_ids", te
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(text, T.StringType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        token = Vocabulary(broadcast.value).bytes
+        tokens = token_bytes(vocabulary_of(broadcast.value))
         for batch in batches:
-            texts = (b"".join([token.get(i, b"") for i in row.as_py() or ()]).decode("utf-8", "replace") for row in batch.column(ids))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=schema.names)
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(start, DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), decode(rows.column(ids), tokens)], names=schema.names)
 
     return docs.select(*[f"`{c}`" for c in kept]).mapInArrow(run, schema)
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from lakekit.llm.texts import blocks
 
 #: Ids after which a shard is closed; a longer document fills one alone.
 SHARD_IDS = 1 << 21
+#: Shards whose starts are sent to every executor, at most; each takes about 200 bytes.
+BROADCAST_SHARDS = 100_000
 #: One position of the upper bits is stored for so many values.
 SAMPLED = 64
 
@@ -88,31 +91,39 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, t
     """
     broadcast = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def shard(ids: list[int | None], encoded: list[bytes], wide: str) -> dict:
-        known = np.array([i for i in ids if i is not None], np.int64)
-        tokens = np.frombuffer(b"".join(encoded), "<u4").astype(wide)
-        ends = Monotone.encode(np.cumsum([len(e) // 4 for e in encoded], dtype=np.int64))
-        row = [int(known[0]) if len(known) else None, len(ids), len(ids) - len(known), len(tokens), tokens.itemsize, tokens.tobytes()]
-        return dict(zip((f.split()[0] for f in SHARDS.split(",")), row + ends.fields() + Monotone.encode(known).fields()))
+    def shard(ids: list[pa.Array], ends: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
+        places = pa.concat_arrays(ids)
+        known = places.drop_null().to_numpy()
+        joined = np.concatenate(tokens)
+        row = [int(known[0]) if len(known) else None, len(places), places.null_count, len(joined), joined.itemsize, joined.tobytes()]
+        row += Monotone.encode(np.concatenate(ends)).fields() + Monotone.encode(known).fields()
+        return pa.RecordBatch.from_pylist([dict(zip(SCHEMA.names, row))], SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(broadcast.value, "library")
-        end = np.array([end_id], "<u4").tobytes()
         wide = "<u2" if max(end_id, encoder.largest_id) < 1 << 16 else "<u4"
-        ids: list[int | None] = []
-        encoded: list[bytes] = []
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         size = 0
         for batch in batches:
             for block in blocks(batch, "text"):
-                for i, tokens in zip(block.column("doc_id").to_pylist(), encoder([t or "" for t in block.column("text").to_pylist()])):
-                    if ids and size + len(tokens) // 4 >= SHARD_IDS:
-                        yield pa.RecordBatch.from_pylist([shard(ids, encoded, wide)], SCHEMA)
-                        ids, encoded, size = [], [], 0
-                    ids.append(i)
-                    encoded.append(tokens + end)
-                    size += len(tokens) // 4 + 1
-        if ids:
-            yield pa.RecordBatch.from_pylist([shard(ids, encoded, wide)], SCHEMA)
+                encoded = encoder(pc.fill_null(block.column("text"), ""))
+                ends = encoded.offsets.to_numpy()[1:]
+                tokens = np.insert(encoded.values.to_numpy().astype(wide), ends, end_id)
+                ends = ends + np.arange(1, len(ends) + 1, dtype=np.int64)
+                first = 0
+                while first < len(ends):  # documents that fit into the shard, or a single one that is larger
+                    begin = int(ends[first - 1]) if first else 0
+                    last = int(np.searchsorted(ends, begin + SHARD_IDS - size, side="right"))
+                    if last <= first and held:
+                        yield shard(*zip(*held))
+                        held, size = [], 0
+                        continue
+                    last = max(last, first + 1)
+                    held.append((block.column("doc_id")[first:last], ends[first:last] - begin + size, tokens[begin : ends[last - 1]]))
+                    size += int(ends[last - 1]) - begin
+                    first = last
+        if held:
+            yield shard(*zip(*held))
 
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, SHARDS).write.parquet(path)
@@ -160,6 +171,8 @@ def read_with(spark: SparkSession, path: str, field: str, compute, kind: pa.Data
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    if shards.count() <= BROADCAST_SHARDS:
+        starts = F.broadcast(starts)  # else the shards themselves would move
     return keyed.join(starts, "shard").drop("shard").mapInArrow(run, f"doc_id bigint, start bigint, n_tokens bigint, {field}")
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lakekit.llm import byte_bpe
-from lakekit.llm.token_files import Monotone, read_token_files, write_token_files
+from lakekit.llm import byte_bpe, token_files
+from lakekit.llm.token_files import Monotone, read_token_files, token_file_checksums, write_token_files
 
 # Made up: white space of all kinds, contractions, special tokens, letters with marks.
-PARTS = ["a", "the", "Hello", " world", "aaaa", "ing", "'ll", "'s", "é", "日本", "🎉", "²", "12", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "<|endoftext|>", "=="]
+PARTS = ["a", "the", "Hello", " world", "aaaa", "ing", "'ll", "'s", "é", "日本", "🎉", "²", "12", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "<|endoftext|>", "==", "\x00"]
 TEXTS = [None, "", " ", "word " * 3000] + ["".join(random.Random(i).choices(PARTS, k=i % 15)) for i in range(300)]
 
 
@@ -28,8 +30,8 @@ def test_texts_are_encoded_as_the_library_does(tokenizer_path, method):
     library = Tokenizer.from_file(tokenizer_path)
     encode = byte_bpe.text_encoder(byte_bpe.read_tokenizer(tokenizer_path), method)
     texts = [t or "" for t in TEXTS]
-    for text, ids in zip(texts, encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    for text, ids in zip(texts, encode(pa.array(texts)).to_pylist()):
+        assert ids == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_decoding_restores_every_text(spark, tokenizer_path):
@@ -53,6 +55,29 @@ def test_token_files_return_ids_and_offsets(spark, tokenizer_path, scratch_dir):
         start += len(ids)
 
 
+def test_checksums_equal_those_of_the_library(spark, tokenizer_path, scratch_dir):
+    library = Tokenizer.from_file(tokenizer_path)
+    docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(TEXTS)], "doc_id bigint, text string, start string").repartition(3)
+    encoded = [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = [(i, len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))) for i, ids in enumerate(encoded)]
+    spec = byte_bpe.read_tokenizer(tokenizer_path)
+    assert sorted(map(tuple, byte_bpe.round_trip_digests(docs, spec).collect())) == expected
+
+    starts = np.cumsum([0, *(len(ids) + 1 for ids in encoded)]).tolist()
+    crc = lambda ids: zlib.crc32(np.array([*ids, 2], "<u4").tobytes())
+    found = token_file_checksums(docs, spec, 2, scratch_dir).select("doc_id", "start", "n_tokens", "ids_crc32").collect()
+    assert sorted(map(tuple, found)) == [(i, starts[i], len(ids) + 1, crc(ids)) for i, ids in enumerate(encoded)]
+
+
+def test_long_documents_fill_shards_of_their_own(spark, tokenizer_path, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_IDS", 50)
+    docs = spark.createDataFrame([(i, "word " * n) for i, n in enumerate([10, 20, 300, 0, 49, 1, 48, 60, 60])], "doc_id bigint, text string").coalesce(1)
+    write_token_files(docs, byte_bpe.read_tokenizer(tokenizer_path), 2, f"{scratch_dir}/tokens")
+    shards = spark.read.parquet(f"{scratch_dir}/tokens").collect()
+    assert sum(s["n_docs"] for s in shards) == 9 and all(s["n_ids"] <= 51 or s["n_docs"] == 1 for s in shards)
+
+
 def test_monotone_sequences_select_every_value():
     draw = np.random.default_rng(1)
     for high in (1, 50, 10**6, 2**40):
