@@ -36,6 +36,8 @@ PIECE = re.compile(r" (?=\S)")
 WIDE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)"
 #: The published split pattern of this family of tokenizers.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Punctuation that often ends a piece and is a word of its own after letters.
+MARKS = tuple(".,:;!?")
 #: Words an encoder remembers before it drops those out of use.
 REMEMBERED = 400_000
 #: Texts decoded at once.
@@ -187,6 +189,7 @@ class TextEncoder:
         self.special = special = vocabulary.special
         self.largest_id = max(vocabulary.bytes)
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.plain = all(re.search(r"[^A-Za-z.,:;!?]", token) for token in special)
         self.encode_words = encode_words
         self.known: dict[bytes | int, bytes] = {}
 
@@ -203,6 +206,11 @@ class TextEncoder:
 
     def words(self, piece: str) -> list[bytes | int]:
         """The words of a piece as bytes; special tokens as their ids. A blank marks a first piece, which had none before it."""
+        if self.plain and piece.isascii():  # most pieces are a word, or one and a mark
+            if piece.isalpha():
+                return [b" " + piece.encode()]
+            if piece[-1:] in MARKS and piece[:-1].isalpha():
+                return [b" " + piece[:-1].encode(), piece[-1:].encode()]
         piece = piece[1:] if piece[0:1] == " " else " " + piece
         if self.cut is None or not self.cut.search(piece):
             return [word.encode() for word in WORD.findall(piece)]
