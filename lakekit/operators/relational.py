@@ -55,3 +55,23 @@ def with_scalar(df: DataFrame, value: DataFrame, name: str) -> DataFrame:
         value=value,
         df=df,
     )
+
+
+def bag_difference(before: DataFrame, after: DataFrame, change: str = "change", copies: str = "copies") -> DataFrame:
+    """Rows that two tables of equal columns hold a different number of times.
+
+    Whole rows are compared as values: null equals null, NaN equals NaN, text
+    is compared exactly. Each differing row comes once, with ``change``
+    (``added`` or ``removed``) and by how many ``copies``. Both tables are
+    counted in one aggregation, so a row repeated any number of times is
+    reduced before it moves, and no join is needed. ``change`` and ``copies``
+    must not be columns of the tables.
+    """
+    clash = {change, copies} & set(before.columns)
+    if clash or sorted(before.columns) != sorted(after.columns):
+        raise ValueError(f"cannot compare {before.columns} with {after.columns}, reporting {change} and {copies}")
+    signed = before.withColumn(copies, F.lit(-1).cast("long")).unionByName(after.withColumn(copies, F.lit(1).cast("long")))
+    keys = [F.col(f"`{c}`") for c in before.columns]
+    total = signed.groupBy(*keys).agg(F.sum(f"`{copies}`").alias(copies)).where(F.col(f"`{copies}`") != 0)
+    count = F.col(f"`{copies}`")
+    return total.select(*keys, F.when(count > 0, "added").otherwise("removed").alias(change), F.abs(count).alias(copies))

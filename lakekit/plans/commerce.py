@@ -31,6 +31,8 @@ from lakekit.sources.tables import read_table
 CLEAN_COLUMNS = ["event_hour", "event_type", "product_id", "brand", "price", "user_id", "user_session"]
 # Money is summed as an exact decimal so totals do not depend on summation order.
 MONEY = "decimal(28,9)"
+# Sketches have 2 ** 14 registers: estimates are off by 0.8 % as a rule.
+SKETCH_BITS = 14
 
 
 def parsed_events(raw: DataFrame) -> DataFrame:
@@ -96,6 +98,16 @@ def brand_order_metrics(spark: SparkSession, data_dir: str, root: str | None = N
     return result.orderBy(F.desc_nulls_last("revenue"), "brand")
 
 
+def session_activity(clean: DataFrame) -> DataFrame:
+    """What each session did per hour and brand. Sums over several loads of events can be added up again."""
+    return clean.groupBy("event_hour", "user_session", "brand").agg(
+        F.count_if(_is("view")).alias("views"),
+        F.count_if(_is("purchase")).alias("purchases"),
+        F.sum(F.when(_is("purchase"), F.col("price").cast(MONEY))).alias("revenue"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def funnel_metrics(clean: DataFrame) -> DataFrame:
     """Hourly funnel per brand: views, sessions, ordering sessions, products bought, revenue.
 
@@ -106,12 +118,11 @@ def funnel_metrics(clean: DataFrame) -> DataFrame:
     spreads a session's purchase flag to all its brands and the final
     per-brand aggregate only move those compact rows.
     """
-    per_session = clean.groupBy("event_hour", "user_session", "brand").agg(
-        F.count_if(_is("view")).alias("views"),
-        F.count_if(_is("purchase")).alias("purchases"),
-        F.sum(F.when(_is("purchase"), F.col("price").cast(MONEY))).alias("revenue"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    return funnel_of_activity(session_activity(clean))
+
+
+def funnel_of_activity(per_session: DataFrame) -> DataFrame:
+    """The hourly funnel from one row per hour, session and brand."""
     bought = F.max(F.col("purchases") > 0).over(Window.partitionBy("event_hour", "user_session"))
     flagged = per_session.withColumn("session_bought", bought)
     has_session = F.col("user_session").isNotNull()
@@ -269,6 +280,60 @@ def session_item_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_item_sequences_of(read_table(spark, data_dir, "shop_events"))
 
 
+CART_KEYS = ["user_id", "user_session", "product_id"]
+
+
+def cart_states(raw: DataFrame) -> DataFrame:
+    """Per user, session and product the latest cart event with its price, and when the cart was last emptied or bought.
+
+    Both are maxima, so states of several loads of events merge into those of all of them (:func:`merged_carts`).
+    """
+    events = parsed_events(raw).where(F.col("event_ts").isNotNull() & F.col("user_session").isNotNull())
+    carted = F.when(_is("cart"), F.struct("event_ts", "price"))
+    ended = F.when(F.col("event_type").isin("remove_from_cart", "purchase"), F.col("event_ts"))
+    events = events.where(F.col("event_type").isin("cart", "remove_from_cart", "purchase"))
+    return events.groupBy(*CART_KEYS).agg(F.max(carted).alias("carted"), F.max(ended).alias("ended"))
+
+
+def merged_carts(states: DataFrame) -> DataFrame:
+    """One cart state per user, session and product from those of several loads."""
+    return states.groupBy(*CART_KEYS).agg(F.max("carted").alias("carted"), F.max("ended").alias("ended"))
+
+
+def open_carts_of(states: DataFrame) -> DataFrame:
+    """Products put in the cart after they were last removed or bought. Equal seconds are not later."""
+    left = F.col("carted").isNotNull() & (F.col("ended").isNull() | (F.col("carted.event_ts") > F.col("ended")))
+    return states.where(left).select(*CART_KEYS, F.col("carted.event_ts").alias("carted_at"), F.col("carted.price").alias("price"))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in the cart, with the time and price of the latest cart event, for reminders."""
+    return open_carts_of(cart_states(read_table(spark, data_dir, "shop_events")))
+
+
+def visitor_sketches(raw: DataFrame) -> DataFrame:
+    """Per UTC day a sketch of its distinct sessions, some kilobytes however many there are."""
+    events = parsed_events(raw).where(F.col("event_ts").isNotNull() & F.col("user_session").isNotNull())
+    return events.groupBy(F.to_date("event_ts").alias("day")).agg(F.hll_sketch_agg("user_session", F.lit(SKETCH_BITS)).alias("sessions"))
+
+
+def visitors_of(sketches: DataFrame) -> DataFrame:
+    """Distinct sessions per day, week from Monday and month, from daily sketches of one or several loads."""
+    periods = [F.struct(F.lit(p).alias("period"), F.to_date(F.date_trunc(p, "day")).alias("start")) for p in ("day", "week", "month")]
+    spread = sketches.select(F.inline(F.array(*periods)), "sessions")
+    return spread.groupBy("period", "start").agg(F.hll_sketch_estimate(F.hll_union_agg("sessions")).alias("visitors"))
+
+
+def period_visitors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """True visitors per day, week and month over all brands; replaces table ``visitor_sketches``.
+
+    Adding up hourly counts per brand counts a session again in every hour and
+    for every brand. Sketches merge without that, so any period is answered
+    from the stored table without reading events.
+    """
+    return visitors_of(materialize(visitor_sketches(read_table(spark, data_dir, "shop_events")), "visitor_sketches", root=root))
+
+
 _CLEAN_SQL = """
 WITH clean AS (
   SELECT date_trunc('hour', try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC')) AS event_hour,
@@ -383,3 +448,22 @@ WHERE try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL AND user_ses
   AND event_type = 'view'
 GROUP BY user_session
 """
+
+_CART_EVENTS = """SELECT user_id, user_session, product_id, event_type, price, try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS ts
+FROM shop_events WHERE user_session IS NOT NULL"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH e AS ({_CART_EVENTS}),
+last AS (SELECT user_id, user_session, product_id, max(ts) FILTER (event_type = 'cart') AS carted_at,
+                max(ts) FILTER (event_type IN ('remove_from_cart', 'purchase')) AS ended
+         FROM e WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT user_id, user_session, product_id, carted_at, max(price) AS price
+FROM last JOIN e USING (user_id, user_session, product_id)
+WHERE e.ts = carted_at AND event_type = 'cart' AND (ended IS NULL OR carted_at > ended) GROUP BY ALL
+"""
+
+# Exact numbers, which the sketches' estimates come close to.
+PERIOD_VISITORS_SQL = f"""
+SELECT period, date_trunc(period, ts)::DATE AS start, count(DISTINCT user_session) AS visitors
+FROM ({_CART_EVENTS}) CROSS JOIN (VALUES ('day'), ('week'), ('month')) AS p(period) WHERE ts IS NOT NULL GROUP BY ALL
+"""

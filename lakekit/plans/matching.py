@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from lakekit.functions import parse_yes_no, price_range, text_before
 from lakekit.operators.model_calls import map_calls
 from lakekit.operators.relational import top_k
+from lakekit.operators.similarity import similar_sets, words_of
 from lakekit.sources.store import materialize
 from lakekit.sources.tables import read_table
 
@@ -135,17 +136,8 @@ def match_predictions_of(
     max_attempts: int = 5,
     base_wait: float = 5.0,
 ) -> DataFrame:
-    """Ask the matcher about each pair (one prompt per row) and parse its reply."""
-    prompts = hydrated.withColumn(
-        "prompt",
-        F.format_string(
-            MATCH_PROMPT.replace("{left}", "%s").replace("{right}", "%s"), "left_product", "right_product"
-        ),
-    )
-    replied = map_calls(
-        prompts, matcher, "prompt", "reply", T.StringType(), workers=workers, max_attempts=max_attempts, base_wait=base_wait
-    )
-    return replied.select(
+    """Ask the matcher about each labelled pair and parse its reply."""
+    return ask_matcher(hydrated, matcher, workers, max_attempts, base_wait).select(
         "left_id",
         "right_id",
         "label",
@@ -153,12 +145,30 @@ def match_predictions_of(
         "right_product",
         "left_brand",
         "right_brand",
-        parse_yes_no("reply").alias("prediction"),
+        "prediction",
         "reply",
         "error",
     )
 
 
+def ask_matcher(
+    pairs: DataFrame, matcher: Callable[[str], str], workers: int = 4, max_attempts: int = 5, base_wait: float = 5.0
+) -> DataFrame:
+    """``pairs`` with the matcher's ``reply`` to a prompt of both products, its ``prediction`` and any ``error``."""
+    prompt = F.format_string(MATCH_PROMPT.replace("{left}", "%s").replace("{right}", "%s"), "left_product", "right_product")
+    replied = map_calls(
+        pairs.withColumn("prompt", prompt),
+        matcher,
+        "prompt",
+        "reply",
+        T.StringType(),
+        workers=workers,
+        max_attempts=max_attempts,
+        base_wait=base_wait,
+    )
+    return replied.withColumn("prediction", parse_yes_no("reply")).drop("prompt")
+
+
 def product_match_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -178,6 +188,40 @@ def product_match_predictions(
     return materialize(match_predictions_of(hydrated, matcher, workers=workers), "product_llm_matches", root=root)
 
 
+def similar_products_of(left: DataFrame, right: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``left_id, right_id, similarity`` of all priced products of two catalogs whose titles share enough words.
+
+    Each id counts once. Letter case, word order and extra blanks in titles
+    make no difference; a title without words is similar to none.
+    """
+    sides = [priced(df).dropDuplicates(["id"]).select("id", words_of("title").alias("words")) for df in (left, right)]
+    return similar_sets(*sides, threshold)
+
+
+def catalog_matching(
+    spark: SparkSession,
+    data_dir: str,
+    matcher: Callable[[str], str],
+    threshold: float = 0.5,
+    root: str | None = None,
+    workers: int = 4,
+) -> DataFrame:
+    """Find the same products in two whole catalogs; replaces table ``catalog_matches``.
+
+    Products with similar titles become candidates, and only those reach the
+    matcher. Texts are attached to candidates alone, and replies are stored
+    with their pair, so no later reader asks again.
+    """
+    left, right = (read_table(spark, data_dir, table) for table in SIDES.values())
+    candidates = similar_products_of(left, right, threshold)
+    texts = [
+        serialize_products_of(df.dropDuplicates(["id"]), side).select(F.col("id").alias(f"{name}_id"), F.col("serialized_product").alias(f"{name}_product"))
+        for df, side, name in ((left, "a", "left"), (right, "b", "right"))
+    ]
+    asked = ask_matcher(candidates.join(texts[0], "left_id").join(texts[1], "right_id"), matcher, workers)
+    return materialize(asked.select("left_id", "right_id", "similarity", "prediction", "error"), "catalog_matches", root=root)
+
+
 def match_errors_of(predictions: DataFrame) -> DataFrame:
     """Pairs whose non-null prediction differs from the label."""
     return predictions.where(F.col("prediction").isNotNull() & (F.col("prediction") != F.col("label"))).select(
@@ -356,3 +400,17 @@ SELECT brand, rows, tp, fp, fn, tn,
        CASE WHEN rows > 0 THEN (tp + tn) / rows END AS accuracy
 FROM counts"""
 )
+
+# The reference matcher says yes when both brands are present and equal, ignoring case.
+CATALOG_MATCHING_SQL = r"""
+WITH a AS (SELECT id, any_value(brand) AS brand, list_distinct(list_filter(string_split_regex(lower(any_value(title)), '[ \t\n\r]+'), lambda w: w <> '')) AS words
+           FROM products_a WHERE price > 0 AND NOT isnan(price) GROUP BY id),
+b AS (SELECT id, any_value(brand) AS brand, list_distinct(list_filter(string_split_regex(lower(any_value(title)), '[ \t\n\r]+'), lambda w: w <> '')) AS words
+      FROM products_b WHERE price > 0 AND NOT isnan(price) GROUP BY id),
+shared AS (SELECT x.id AS left_id, y.id AS right_id, count(*) AS n
+           FROM (SELECT id, unnest(words) AS word FROM a) x JOIN (SELECT id, unnest(words) AS word FROM b) y USING (word) GROUP BY ALL)
+SELECT left_id, right_id, n / (len(a.words) + len(b.words) - n) AS similarity,
+       coalesce(a.brand <> '' AND lower(a.brand) = lower(b.brand), false) AS prediction, NULL::VARCHAR AS error
+FROM shared JOIN a ON a.id = left_id JOIN b ON b.id = right_id
+WHERE n / (len(a.words) + len(b.words) - n) >= 0.5
+"""

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.operators.quality import Check, run_checks
+from lakekit.operators.relational import bag_difference
 from lakekit.sources.files import check_schema
 
 LOG_SCHEMA = T.StructType(
@@ -225,7 +226,9 @@ class TableHistory:
         rows = self.spark.read.parquet(*[self._load_path(table, load_id) for load_id, _ in visible])
         if with_seq:
             mapping = F.create_map(*[x for load_id, s in visible for x in (F.lit(load_id), F.lit(s))])
-            load_id = F.regexp_extract(F.col("_metadata.file_path"), r"load_id=([^/]+)/[^/]*$", 1)
+            # Paths come percent-encoded, but for the plus sign, which decoding would take for a blank.
+            path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+            load_id = F.regexp_extract(path, r"load_id=([^/]+)/[^/]*$", 1)
             rows = rows.withColumn("load_seq", mapping[load_id].cast("bigint"))
         return rows
 
@@ -258,6 +261,10 @@ class TableHistory:
             raise HistoryError(f"unknown label {name!r} on {table}")
         return self.read(table, seq)
 
+    def changes_since(self, table: str, name: str) -> DataFrame:
+        """What the current rows hold more or fewer times than the state that label ``name`` keeps."""
+        return bag_difference(self.read_labelled(table, name).drop("load_seq"), self.read(table, with_seq=False))
+
     def restore(self, table: str, seq: int, message: str | None = None, author: str | None = None, job_id: str | None = None) -> int:
         """Make the state at ``seq`` current again, recorded as its own change; no data is copied."""
         rows = sum(self.spark.read.parquet(self._load_path(table, l)).count() for l, _ in self.visible_loads(table, seq))

@@ -19,6 +19,11 @@ def brand_matcher(prompt: str) -> str:
     return "Yes." if brands[0].strip().lower() == brands[1].strip().lower() else "No."
 
 
+def known_brand_matcher(prompt: str) -> str:
+    brands = re.findall(r"Brand: ?(.*)$", prompt or "", flags=re.MULTILINE)
+    return "Yes." if len(brands) == 2 and brands[0] and brands[0].lower() == brands[1].lower() else "No."
+
+
 def utf8_converter(content: bytes) -> str:
     return bytes(content).decode("utf-8")
 
