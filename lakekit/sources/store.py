@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -26,6 +27,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file at once: it appears whole or not at all, and no Spark job runs for it."""
+    jvm = spark.sparkContext._jvm
+    folder, name = path.rsplit("/", 1)
+    target, hidden = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in (name, f"_{name}"))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = files.create(hidden, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.rename(hidden, target):
+        raise OSError(f"cannot create {path}")
+
+
 def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Store ``df`` as the current rows of table ``name`` and return the stored rows.
 
@@ -37,13 +51,13 @@ def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     spark = df.sparkSession
     table, run = table_path(spark, name, root), uuid.uuid4().hex
     df.write.parquet(f"{table}/rows/{run}")
-    entry = spark.createDataFrame([(run, time.time_ns())], "run string, written bigint")
-    entry.coalesce(1).write.parquet(f"{table}/published/entry={run}")
+    put_text(spark, f"{table}/published/{run}.json", json.dumps({"run": run, "written": time.time_ns()}))
     return spark.read.schema(df.schema).parquet(f"{table}/rows/{run}")
 
 
 def read_stored(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """The rows of table ``name`` that were published last."""
     table = table_path(spark, name, root)
-    latest = spark.read.parquet(f"{table}/published").orderBy(F.desc("written"), "run").first()
+    entries = spark.read.schema("run string, written bigint").json(f"{table}/published")
+    latest = entries.orderBy(F.desc("written"), "run").first()
     return spark.read.parquet(f"{table}/rows/{latest['run']}")
