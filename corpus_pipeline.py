@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakekit.llm.byte_bpe import decode_documents, encode_documents, read_tokenizer
 from lakekit.llm.decontamination import drop_leaks
+from lakekit.llm.kept import free_name
 from lakekit.llm.line_dedup import drop_repeated_chunks
 from lakekit.llm.near_duplicates import keep_one_of_each
 from lakekit.llm.queries import tokenizer_file
@@ -24,28 +25,29 @@ from lakekit.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic. Null and empty texts are clean; equal rows share their fate."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, score="__toxicity").where("__toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages of lines that earlier ones hold."""
+    """All documents, without the passages of lines that earlier ones hold. Null and empty texts stay as they are."""
     return drop_repeated_chunks(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Empty texts form a group; null texts and rows without an id stay."""
     return keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, as null and empty texts never do."""
     return drop_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id, token_ids, n_tokens`` and whether decoding the ids restores the text."""
+    """``doc_id, token_ids, n_tokens`` and whether decoding the ids restores the text. Null and empty texts have no tokens."""
     tokenizer = read_tokenizer(tokenizer_file())
     encoded = encode_documents(docs.select("doc_id", "text"), tokenizer)
     decoded = decode_documents(encoded, tokenizer)

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakekit.llm.kept import free_name
 from lakekit.llm.texts import hash_words, map_texts, plain_words, shingles
 
 TILE = 5
 COVERAGE = 0.6
 #: Benchmark items matched in one pass over the documents; more items take more passes.
 ITEMS_AT_ONCE = 50_000
-LEAKS = T.StructField("__leaks", T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("coverage", T.DoubleType())])))
+LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("coverage", T.DoubleType())]))
 
 
 def greedy_tiles(pairs: list[tuple[int, int]], shortest: int = TILE) -> list[tuple[int, int, int]]:
@@ -101,15 +102,15 @@ def item_indexes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[Item
         yield ItemIndex(rows["item"].to_pylist(), rows["text"].to_pylist())
 
 
-def mark_leaks(docs: DataFrame, index: ItemIndex, coverage: float = COVERAGE, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """``docs`` with the array ``__leaks`` of benchmark items that each whole text covers."""
+def mark_leaks(docs: DataFrame, index: ItemIndex, coverage: float = COVERAGE, text: str = "text", leaks: str = "leaks", keep_text: bool = True) -> DataFrame:
+    """``docs`` with the array ``leaks`` of benchmark items that each whole text covers."""
     broadcast = docs.sparkSession.sparkContext.broadcast(index)
 
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
         return lambda texts: [pa.array(broadcast.value.leaks(texts, coverage), kind)]
 
-    return map_texts(docs, text, [LEAKS], compute, keep_text)
+    return map_texts(docs, text, [T.StructField(leaks, LEAKS)], compute, keep_text)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -121,13 +122,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     pairs = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, coverage double")
     for index in item_indexes(benchmark, item_id, text):
         marked = mark_leaks(docs.select("doc_id", "text"), index, coverage, keep_text=False)
-        pairs = pairs.union(marked.select("doc_id", F.inline("__leaks")))
+        pairs = pairs.union(marked.select("doc_id", F.inline("leaks")))
     return pairs.distinct()
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, item_id: str = "item_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    columns = [f"`{c}`" for c in docs.columns]
+    columns, leaks = [f"`{c}`" for c in docs.columns], free_name(docs, "leaks")
     for index in item_indexes(benchmark, item_id, text):
-        docs = mark_leaks(docs, index, coverage).where(F.size("__leaks") == 0).select(*columns)
+        docs = mark_leaks(docs, index, coverage, text, leaks).where(F.size(leaks) == 0).select(*columns)
     return docs

@@ -1,4 +1,4 @@
-"""Intermediate tables that several passes read."""
+"""Intermediate tables that several passes read, and names for intermediate columns."""
 
 from __future__ import annotations
 
@@ -20,3 +20,11 @@ def keep(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark) or warehouse_root(spark)}/kept-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to be none of the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.llm.kept import keep
+from lakekit.llm.kept import free_name, keep
 
 
 def line_chunks(text: Column) -> Column:
@@ -57,6 +57,7 @@ def drop_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     first = keep(pairs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first"))
     overlaps = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at") + 1)
     repeated = pairs.join(first, "digest").where((place > F.col("first")) & ~overlaps)
-    removed = repeated.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("at")).alias("__removed"))
-    cleaned = F.when(F.col("__removed").isNull(), F.col(f"`{text}`")).otherwise(without_pairs(F.col(f"`{text}`"), F.col("__removed")))
-    return docs.join(removed, key == F.col("__id"), "left").select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    name, places = free_name(docs, "id"), free_name(docs, "places")
+    removed = repeated.groupBy(F.col("id").alias(name)).agg(F.array_sort(F.collect_set("at")).alias(places))
+    cleaned = F.when(F.col(places).isNull(), F.col(f"`{text}`")).otherwise(without_pairs(F.col(f"`{text}`"), F.col(places)))
+    return docs.join(removed, key == F.col(name), "left").select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])

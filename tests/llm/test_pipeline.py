@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from lakekit.llm.decontamination import drop_leaks
+from lakekit.llm.line_dedup import drop_repeated_chunks
 
 
 def prose(seed: int, count: int = 60) -> str:
@@ -35,3 +37,11 @@ def test_every_stage_takes_effect(spark, scratch_dir):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{scratch_dir}/{table}.parquet").limit(0).write.parquet(f"{empty}/{table}.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_columns_named_like_helpers_pass_through(spark):
+    docs = spark.createDataFrame([(1, "a b\nc d\ne f", "mine", "mine", "mine", "mine"), (2, "a b\nc d\nx y", "mine", "mine", "mine", "mine")], "doc_id bigint, text string, id string, places string, LEAKS string, toxicity string")
+    item = spark.createDataFrame([(1, "no such text in here")], "item_id bigint, text string")
+    cleaned = drop_leaks(drop_repeated_chunks(docs), item).orderBy("doc_id").collect()
+    assert cleaned[0].asDict() == {"doc_id": 1, "text": "a b\nc d\ne f"} | dict.fromkeys(["id", "places", "LEAKS", "toxicity"], "mine")
+    assert cleaned[1]["text"] == "x y"
