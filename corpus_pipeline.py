@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates. Empty texts form a group; null texts and rows without an id stay."""
+    """One document of each group of near-duplicates. Null texts count as empty ones; rows without an id stay."""
     return keep_one_of_each(docs)
 
 

@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lakekit.llm.texts import map_texts
+from lakekit.llm.texts import map_texts, release_memory
 
 #: A blank that begins a piece: anything but white space follows it.
 PIECE = re.compile(r" (?=\S)")
@@ -257,13 +257,16 @@ def vocabulary_of(spec: str) -> Vocabulary:
     return Vocabulary(spec)
 
 
-def text_encoder(spec: str, method: str = "trie") -> TextEncoder:
-    """An encoder for a tokenizer's JSON text; ``method`` is ``trie`` or ``library``.
-
-    What it remembers of the texts goes with it, at the end of a task.
-    """
+def text_encoder(spec: str) -> TextEncoder:
+    """An encoder along tries for a tokenizer's JSON text. What it remembers of the texts goes with it, at the end of a task."""
     vocabulary = vocabulary_of(spec)
-    return TextEncoder(vocabulary, TrieEncoder(vocabulary) if method == "trie" else LibraryEncoder(spec))
+    return TextEncoder(vocabulary, TrieEncoder(vocabulary))
+
+
+@lru_cache(maxsize=1)
+def library_text_encoder(spec: str) -> TextEncoder:
+    """An encoder that asks the ``tokenizers`` library. A Python worker keeps it, with the words it has seen, for its next tasks."""
+    return TextEncoder(vocabulary_of(spec), LibraryEncoder(spec))
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
@@ -317,6 +320,8 @@ def decode_documents(docs: DataFrame, tokenizer: str, ids: str = "token_ids", te
             for start in range(0, batch.num_rows, DECODED_ROWS):
                 rows = batch.slice(start, DECODED_ROWS)
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), decode(rows.column(ids), tokens)], names=schema.names)
+        batch = rows = None
+        release_memory()
 
     return docs.select(*[f"`{c}`" for c in kept]).mapInArrow(run, schema)
 

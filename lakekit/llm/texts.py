@@ -6,6 +6,7 @@ Python cost follows the number of distinct words, not of all words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,14 @@ def blocks(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iter
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a Python worker would else hold on to between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     text: str,
@@ -58,6 +67,8 @@ def map_texts(
             for block in blocks(batch, text):
                 made = apply(pc.fill_null(block.column(text), ""))
                 yield pa.RecordBatch.from_arrays([*(block.column(c) for c in passed), *made], names=schema.names)
+        apply = batch = block = made = None
+        release_memory()
 
     return source.mapInArrow(run, schema)
 

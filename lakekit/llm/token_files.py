@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.llm.byte_bpe import text_encoder
+from lakekit.llm.byte_bpe import library_text_encoder
 from lakekit.llm.texts import blocks
 
 #: Ids after which a shard is closed; a longer document fills one alone.
@@ -100,7 +100,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, t
         return pa.RecordBatch.from_pylist([dict(zip(SCHEMA.names, row))], SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(broadcast.value, "library")
+        encoder = library_text_encoder(broadcast.value)
         wide = "<u2" if max(end_id, encoder.largest_id) < 1 << 16 else "<u4"
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         size = 0

@@ -25,10 +25,10 @@ def tokenizer_path() -> str:
     return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 
 
-@pytest.mark.parametrize("method", ["trie", "library"])
+@pytest.mark.parametrize("method", [byte_bpe.text_encoder, byte_bpe.library_text_encoder])
 def test_texts_are_encoded_as_the_library_does(tokenizer_path, method):
     library = Tokenizer.from_file(tokenizer_path)
-    encode = byte_bpe.text_encoder(byte_bpe.read_tokenizer(tokenizer_path), method)
+    encode = method(byte_bpe.read_tokenizer(tokenizer_path))
     texts = [t or "" for t in TEXTS]
     for text, ids in zip(texts, encode(pa.array(texts)).to_pylist()):
         assert ids == library.encode(text, add_special_tokens=False).ids, text
