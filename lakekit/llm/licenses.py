@@ -33,14 +33,12 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "lgpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "lgpl-library": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "lgpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
-    "lgpl2-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
-    "agpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following',
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "reserved": "All rights reserved",
@@ -49,18 +47,37 @@ SENTENCES = {
 RULES = {
     "Apache-2.0": [["apache-grant", "apache-comply", "apache-copy", "apache-as-is", "apache-see"], ["apache-grant"]],
     "MIT": [["mit-grant", "mit-notice"], ["mit-grant"]],
-    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
+    "BSD-4-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
-    "ISC": [["isc-grant"]],
-    "GPL-3.0-or-later": [["gpl-free"]],
-    "GPL-2.0-or-later": [["gpl2-free"]],
-    "LGPL-3.0-or-later": [["lgpl-free"], ["lgpl-library"]],
-    "LGPL-2.1-or-later": [["lgpl2-free"], ["lgpl2-library"]],
-    "AGPL-3.0-or-later": [["agpl-free"]],
+    "ISC": [["isc-grant"], ["isc-grant-and"]],
+    "Zlib": [["zlib-grant"]],
+    "BSL-1.0": [["boost-grant"]],
     "MPL-2.0": [["mpl-grant"]],
     "Unlicense": [["unlicense"]],
     "all-rights-reserved": [["reserved"]],
 }
+#: Licences whose notices differ only in their name and version.
+GNU = [
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+]
+for _id, _name, _version in GNU:
+    for _what in ("program", "library", "file", "software"):
+        _free = f"This {_what} is free software; you can redistribute it and/or modify it under the terms of the GNU {_name}"
+        _published = "as published by the Free Software Foundation"
+        _endings = {
+            "or-later": [f" {_published}{joint} either version {_version} of the License, or (at your option) any later version" for joint in ",;"],
+            "only": [f" version {_version} {_published}", *(f" {_published}{end}" for end in (f", version {_version}", f", version {_version} of the License", f"; version {_version} of the License"))],
+        }
+        for _kind, _texts in _endings.items():
+            for _number, _text in enumerate(_texts):
+                SENTENCES[f"{_id}-{_kind}-{_what}-{_number}"] = _free + _text
+                RULES.setdefault(f"{_id}-{_kind}", []).append([f"{_id}-{_kind}-{_what}-{_number}"])
 #: Names under which one sentence refers to a whole licence.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license"],
@@ -82,8 +99,11 @@ SUBJECTS = ["", "This work is", "This project is", "This software is", "This fil
 
 #: Every known sentence has one of these, whatever stands between its words, so texts without any hold no licence.
 HINT = r"(?i)licen[cs]e|permi|redistribut|free software|public domain|rights reserved|under (the )?(gpl|cc)".replace(" ", "[^a-z0-9]+")
-#: Sentences end before white space that a digit does not follow, or at a line that is empty but for comment marks.
-SENTENCE = re.compile(r"(?<=[.:;!?])[\"')]*\s+(?=\D)|\n[\s*#/;%-]*\n")
+#: Sentences end before white space that no number follows but that of a point, after a point's number or letter in
+#: brackets, or at a line that is empty but for comment marks.
+SENTENCE = re.compile(r"(?<=[.:;!?])[\"')]*\s+(?=\D|\d{1,2}[.)]\s)|(?<=[\s(][a-z\d]\))\s+|\n[\s*#/;%-]*\n")
+#: Where notices name the organisation that must not be used for advertising.
+HOLDER = re.compile(r"(?i)(?<=\bname of)\b.{1,200}?\b(?=nor\W+(?:the\W+)?names?\W+of\b)", re.DOTALL)
 LINE = re.compile(r"\n")
 SPDX_ID = r"\(*[A-Za-z0-9]+(?:[-.:][A-Za-z0-9]+)*\+?\)*"
 #: A declaration of one licence, or of several joined by operators, in SPDX identifiers.
@@ -95,9 +115,15 @@ def reduce_sentence(sentence: str) -> str:
     return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
 
 
+def without_holders(text: str) -> str:
+    """The text with blanks in place of organisations named in licence sentences, so that all its places stay."""
+    return HOLDER.sub(lambda name: " " * len(name[0]), text)
+
+
 def known_sentences(sentences: dict[str, str], notices: dict[str, list[list[str]]]) -> tuple[dict[str, str], dict[tuple[str, ...], str]]:
     """Identifier of each reduced sentence, and the licence of each identifier sequence."""
     ids, rules = {}, {}
+    sentences = {name: without_holders(sentence) for name, sentence in sentences.items()}
     for name, sentence in sentences.items():
         parts = [reduce_sentence(part) for part in SENTENCE.split(sentence)]
         ids |= {part: f"{name}-{i}" for i, part in enumerate(parts)}
@@ -127,7 +153,7 @@ class LicenceRules:
 
     def sentences(self, text: str) -> list[tuple[str, int, int]]:
         """Known sentences of the text in order, each with its span; a sentence may run over lines or fill one."""
-        found = []
+        found, text = [], without_holders(text)
         for start, end in spans(SENTENCE, text, 0, len(text)):
             name = self.ids.get(reduce_sentence(text[start:end]))
             if name:

@@ -175,14 +175,37 @@ def test_wrapped_licence_sentences_are_searched(spark):
 
 
 def test_licences_of_source_files_and_own_sentences(spark):
-    lesser = SENTENCES["lgpl2-library"].replace(" ", "\n * ", 3)
-    texts = [f"/* {lesser}. */", f"{SENTENCES['agpl-free']}.", "# SPDX-License-Identifier: MIT\nx = 1", "/* (SPDX-License-Identifier: (MIT OR GPL-2.0+) AND ISC) */", "Take it and be happy."]
+    lesser = SENTENCES["LGPL-2.1-or-later-library-0"].replace(" ", "\n * ", 3)
+    texts = [f"/* {lesser}. */", f"{SENTENCES['AGPL-3.0-or-later-program-1']}.", "# SPDX-License-Identifier: MIT\nx = 1", "/* (SPDX-License-Identifier: (MIT OR GPL-2.0+) AND ISC) */", "Take it and be happy."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     marked = mark_licenses(docs, sentences=SENTENCES | {"happy": "Take it and be happy"}, rules=RULES | {"Happy": [["happy"]]})
     found = [[n["license"] for n in r["licenses"]] for r in marked.orderBy("doc_id").collect()]
     assert found == [["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["MIT"], ["(MIT OR GPL-2.0+) AND ISC"], ["Happy"]]
 
 
+@pytest.mark.parametrize("holder", ["the copyright holder", "Google Inc.", "the University of X,\n * Y Ltd."])
+@pytest.mark.parametrize("points", ["\n1. {}.\n2. {}.\n3. {}.", "\n\n * {}.\n\n * {}.\n\n * {}.", " (1) {}; (2) {}; (3) {}.", "\n  a) {}.\n  b) {}.\n  c) {}."])
+def test_licences_in_points_that_name_an_organisation(holder, points):
+    clauses = [SENTENCES[c] for c in ("bsd-source", "bsd-binary", "bsd-names")]
+    text = f"Copyright (c) 2020 Google Inc. All rights reserved.\n\n{SENTENCES['bsd-grant']}:" + points.format(*clauses)
+    found = LicenceRules().notices(text.replace("the copyright holder nor", f"{holder} nor"))
+    assert [(n["license"], n["sentences"]) for n in found] == [("all-rights-reserved", 1), ("BSD-3-Clause", 4)]
+
+
+def test_versions_of_free_licences():
+    notice = "This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License {}.\n#\n# This program is distributed"
+    published = "as published by\n# the Free Software Foundation"
+    endings = {
+        f"version 2 {published}": "GPL-2.0-only",
+        f"{published}; version 2 of the License": "GPL-2.0-only",
+        f"{published}, version 3": "GPL-3.0-only",
+        f"{published}; either version 3 of the License, or\n# (at your option) any later version": "GPL-3.0-or-later",
+        f"{published}, either version 2 of the License, or (at your option) any later version": "GPL-2.0-or-later",
+    }
+    for ending, licence in endings.items():
+        assert [n["license"] for n in LicenceRules().notices(f"# {notice.format(ending)}")] == [licence]
+
+
 def test_inner_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(900, 16)) * 0.1 + draw.normal(size=(6, 16))[draw.integers(0, 6, 900)]
