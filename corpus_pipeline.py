@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.byte_bpe import decode_documents, encode_documents, read_tokenizer
+from lakekit.llm.corpus_report import report_stages
 from lakekit.llm.decontamination import drop_leaks
 from lakekit.llm.kept import free_name
 from lakekit.llm.line_dedup import drop_repeated_chunks
@@ -72,3 +73,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and words that each cleaning stage removes from the stored documents, per source and language."""
+    cleaning = [(name, lambda docs, stage=stage: stage(spark, docs, data_dir)) for name, stage in STAGES[:-1]]
+    return report_stages(read_table(spark, data_dir, "documents"), cleaning)
