@@ -11,29 +11,29 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by its z-score using the population deviation (divide by n).
-
-    A column whose deviation is 0 becomes 0 everywhere. Means and
-    deviations come from one aggregate and are applied as literals.
-    """
+def scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population deviation (divide by n) of each column, from one aggregate."""
     stats = df.agg(
         *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
         *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(columns)],
     ).first()
-    out = df
-    for i, c in enumerate(columns):
-        mean, sd = stats[f"m_{i}"], stats[f"s_{i}"]
-        if mean is None or sd is None or sd == 0 or math.isnan(sd):
-            scaled = F.lit(0.0)
-        else:
-            scaled = (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
-        out = out.withColumn(c, scaled)
-    return out
+    return {c: (stats[f"m_{i}"], stats[f"s_{i}"]) for i, c in enumerate(columns)}
+
+
+def z_score(column: str, mean: float | None, deviation: float | None) -> Column:
+    """The column's distance from ``mean`` in deviations; 0 everywhere when there is no deviation."""
+    if mean is None or deviation is None or deviation == 0 or math.isnan(deviation):
+        return F.lit(0.0)
+    return (F.col(column).cast("double") - F.lit(mean)) / F.lit(deviation)
+
+
+def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each column by its z-score within ``df``."""
+    return df.withColumns({c: z_score(c, *of) for c, of in scaling(df, columns).items()})
 
 
 def assign_split(

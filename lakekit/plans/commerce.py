@@ -334,6 +334,32 @@ def period_visitors(spark: SparkSession, data_dir: str, root: str | None = None)
     return visitors_of(materialize(visitor_sketches(read_table(spark, data_dir, "shop_events")), "visitor_sketches", root=root))
 
 
+def weekly_retention_of(raw: DataFrame) -> DataFrame:
+    """Per week of first purchase and each week since: customers who bought again, up to the last week with a purchase.
+
+    Purchases become one row per customer first, so a customer or week with
+    many purchases is no more work later. Rows without a user are left out.
+    """
+    bought = parsed_events(raw).where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull() & _is("purchase"))
+    weeks = bought.groupBy("user_id").agg(F.collect_set(F.to_date(F.date_trunc("week", "event_ts"))).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    buyers = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("buyers"))
+    # From here on there is one row per cohort.
+    cohorts = buyers.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "buyers"))).alias("buyers"), F.max("week").alias("last")
+    )
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(0))))
+    every_week = F.sequence("cohort_week", "last", F.expr("INTERVAL 7 DAYS"))
+    rows = cohorts.select("cohort_week", F.explode(every_week).alias("week"), F.try_element_at("buyers", F.col("cohort_week")).alias("cohort_size"), "buyers")
+    again = F.coalesce(F.try_element_at("buyers", F.col("week")), F.lit(0).cast("bigint"))
+    return rows.select("cohort_week", "week", "cohort_size", again.alias("buyers"), (again / F.col("cohort_size")).alias("retention"))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers who first bought in a week buy again in each later week."""
+    return weekly_retention_of(read_table(spark, data_dir, "shop_events"))
+
+
 _CLEAN_SQL = """
 WITH clean AS (
   SELECT date_trunc('hour', try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC')) AS event_hour,
@@ -467,3 +493,14 @@ PERIOD_VISITORS_SQL = f"""
 SELECT period, date_trunc(period, ts)::DATE AS start, count(DISTINCT user_session) AS visitors
 FROM ({_CART_EVENTS}) CROSS JOIN (VALUES ('day'), ('week'), ('month')) AS p(period) WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, date_trunc('week', try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC'))::DATE AS week
+                FROM shop_events WHERE event_type = 'purchase' AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL),
+customers AS (SELECT user_id, min(week) AS cohort_week FROM bought GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM customers GROUP BY cohort_week),
+grid AS (SELECT *, unnest(generate_series(cohort_week, (SELECT max(week) FROM bought), INTERVAL 7 DAY))::DATE AS week FROM sizes),
+active AS (SELECT cohort_week, week, count(*) AS buyers FROM bought JOIN customers USING (user_id) GROUP BY ALL)
+SELECT cohort_week, week, cohort_size, coalesce(buyers, 0) AS buyers, coalesce(buyers, 0) / cohort_size AS retention
+FROM grid LEFT JOIN active USING (cohort_week, week)
+"""

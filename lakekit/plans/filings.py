@@ -230,6 +230,33 @@ def statement_means(
     return materialize(statement_means_of(records), "sec_10_q_analysis", root=root)
 
 
+def restated_amounts_of(records: DataFrame) -> DataFrame:
+    """Figures for which a company's reports give several amounts, with the first and the latest one.
+
+    Reports count in the order of their quarters; of several amounts from one
+    quarter the highest is taken. Records with a missing part are left out.
+    """
+    figure = ["report_company", "statement", "time_label"]
+    quarter = ["report_year", "report_quarter"]
+    amounts = records.dropna(subset=[*figure, "usd"]).groupBy(*figure).agg(
+        (-F.min(F.struct(*quarter, (-F.col("usd")).alias("negated")))["negated"]).alias("original_usd"),
+        F.max(F.struct(*quarter, "usd"))["usd"].alias("latest_usd"),
+        F.sort_array(F.collect_set("usd")).alias("amounts"),
+    )
+    return amounts.where(F.size("amounts") > 1)
+
+
+def restated_amounts(
+    spark: SparkSession,
+    data_dir: str,
+    converter: Callable[[bytes], str],
+    extractor: Callable[[str], str],
+    root: str | None = None,
+) -> DataFrame:
+    """Financial figures that a company's quarterly reports state differently, for analysts to look into."""
+    return restated_amounts_of(filing_statements(spark, data_dir, converter, extractor, root=root))
+
+
 def classify_documents(
     docs: DataFrame,
     classifier: Callable[[str], str],
@@ -335,6 +362,14 @@ SELECT report_company, statement, avg(usd) AS usd FROM ({FILING_STATEMENTS_SQL})
 WHERE report_company IS NOT NULL AND statement IS NOT NULL GROUP BY ALL
 """
 
+RESTATED_AMOUNTS_SQL = f"""
+SELECT report_company, statement, time_label, arg_min(usd, (report_year, report_quarter, -usd)) AS original_usd,
+       arg_max(usd, (report_year, report_quarter, usd)) AS latest_usd, list_sort(list(DISTINCT usd)) AS amounts
+FROM ({FILING_STATEMENTS_SQL})
+WHERE report_company IS NOT NULL AND statement IS NOT NULL AND time_label IS NOT NULL AND usd IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT usd) > 1
+"""
+
 # Labels of the stand-in classifier: positive when the clipped, stripped text mentions net income.
 _SENTIMENT_SQL = (
     _MARKDOWN_SQL

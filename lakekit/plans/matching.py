@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions import parse_yes_no, price_range, text_before
+from lakekit.operators.components import connected_groups
 from lakekit.operators.model_calls import map_calls
 from lakekit.operators.relational import top_k
 from lakekit.operators.similarity import similar_sets, words_of
@@ -222,6 +223,36 @@ def catalog_matching(
     return materialize(asked.select("left_id", "right_id", "similarity", "prediction", "error"), "catalog_matches", root=root)
 
 
+def unified_catalog_of(left: DataFrame, right: DataFrame, matches: DataFrame) -> DataFrame:
+    """All priced products of two catalogs with the group of the same product that each belongs to.
+
+    A group holds everything that ``matches`` with a true prediction connect,
+    directly or through others. It is named after its first product, those of
+    the left catalog coming before those of the right one.
+    """
+    name = lambda side, key: F.struct(F.lit(side).alias("side"), F.col(key).cast("bigint").alias("id"))
+    links = matches.where("prediction").select(name("a", "left_id").alias("node"), name("b", "right_id").alias("other"))
+    groups = connected_groups(links)
+    sides = [priced(df).select(name(side, "id").alias("node")).distinct() for df, side in ((left, "a"), (right, "b"))]
+    grouped = sides[0].union(sides[1]).join(groups, "node", "left").select("node", F.coalesce("first", "node").alias("first"))
+    sizes = grouped.groupBy("first").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "first").select("node.side", "node.id", F.concat_ws(":", "first.side", "first.id").alias("group_id"), "group_size")
+
+
+def unified_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    matcher: Callable[[str], str],
+    threshold: float = 0.5,
+    root: str | None = None,
+    workers: int = 4,
+) -> DataFrame:
+    """One product list from two retailers' catalogs; replaces table ``unified_catalog``."""
+    matches = catalog_matching(spark, data_dir, matcher, threshold, root, workers)
+    left, right = (read_table(spark, data_dir, table) for table in SIDES.values())
+    return materialize(unified_catalog_of(left, right, matches), "unified_catalog", root=root)
+
+
 def match_errors_of(predictions: DataFrame) -> DataFrame:
     """Pairs whose non-null prediction differs from the label."""
     return predictions.where(F.col("prediction").isNotNull() & (F.col("prediction") != F.col("label"))).select(

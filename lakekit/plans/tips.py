@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.regression import (
@@ -26,7 +26,9 @@ from lakekit.operators.regression import (
     least_squares,
     predict,
     r_squared_by,
+    scaling,
     standardize,
+    z_score,
 )
 from lakekit.plans.trips import TRIP_COLUMNS, windowed_trips
 from lakekit.session import reuse
@@ -84,6 +86,32 @@ def linear_tip_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficient_rows(spark, least_squares(standardized_features(spark, data_dir), FEATURES, LABEL))
 
 
+def train_tip_scorer(spark: SparkSession, data_dir: str, start: Instant, end: Instant, root: str | None = None) -> DataFrame:
+    """Fit tips on the trips of a window and store coefficients and scaling together; replaces ``tip_scorer``."""
+    clean = clean_training_trips(spark, data_dir, start, end).select(*FEATURES, LABEL)
+    scales = scaling(clean, FEATURES)
+    fit = least_squares(clean.withColumns({f: z_score(f, *scales[f]) for f in FEATURES}), FEATURES, LABEL)
+    rows = [(t, fit and fit[t], *scales.get(t, (None, None))) for t in ("intercept", *FEATURES)]
+    stored = spark.createDataFrame(rows, "term string, coefficient double, mean double, deviation double")
+    return materialize(stored, "tip_scorer", root=root)
+
+
+def predicted_tip(scorer: DataFrame) -> Column:
+    """The tip that a stored scorer expects of a trip with the model's features; null if its fit had no solution."""
+    terms = {r["term"]: r for r in scorer.collect()}
+    value = F.lit(terms["intercept"]["coefficient"]).cast("double")
+    for f in FEATURES:
+        value = value + F.lit(terms[f]["coefficient"]) * z_score(f, terms[f]["mean"], terms[f]["deviation"])
+    return value
+
+
+def score_tips(trips: DataFrame, scorer: DataFrame) -> DataFrame:
+    """``trips`` of more than one mile and one dollar, each with its ``predicted_tip``; works on streams too."""
+    miles, fare = F.col("trip_miles"), F.col("base_passenger_fare")
+    priced = trips.where((miles > 1) & (fare > 1) & ~F.isnan(miles) & ~F.isnan(fare))
+    return priced.withColumn("log_trip_miles", F.log10("trip_miles")).withColumn("predicted_tip", predicted_tip(scorer)).drop("log_trip_miles")
+
+
 def iterative_tip_coefficients(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
     """Least-squares coefficients reached by MLlib's L-BFGS solver, with the passes used."""
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(standardized_features(spark, data_dir))
