@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timezone
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -65,8 +69,7 @@ def binary_files(spark: SparkSession, folder: str, pattern: str = "*", content:
     Uses Spark's ``binaryFile`` source, searching sub-folders; without
     ``content`` only the listing is read, so manifests never load the bytes.
     The result has the same columns as a stored table of uploaded files.
-    Spark's file scan skips zero-length files, so empty uploads do not
-    appear here; a stored table of uploads keeps them as empty content.
+    Empty files have empty content.
     """
     files = (
         spark.read.format("binaryFile")
@@ -75,4 +78,18 @@ def binary_files(spark: SparkSession, folder: str, pattern: str = "*", content:
         .load(folder)
     )
     columns = ["path", "modificationTime", "length"] + (["content"] if content else [])
-    return files.select(*columns)
+    return files.unionByName(_empty_files(files)).select(*columns)
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The zero-length files that a binary file scan lists but skips when it reads."""
+    spark = files.sparkSession
+    # Listed paths are percent-encoded and write an absent host as ``//``; those of rows are and do neither.
+    paths = [(re.sub(r"^(\w+):///", r"\1:/", unquote(path)),) for path in files.inputFiles()]
+    skipped = spark.createDataFrame(paths, "path string").join(files.select("path"), "path", "left_anti").collect()
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    rows = []
+    for path in (hadoop.Path(r["path"]) for r in skipped):
+        changed = path.getFileSystem(conf).getFileStatus(path).getModificationTime()
+        rows.append((path.toString(), datetime.fromtimestamp(changed / 1000, timezone.utc), 0, bytearray()))
+    return spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")

@@ -243,8 +243,9 @@ def test_binary_files_round_trip_into_the_manifest(spark, scratch_dir):
     files = binary_files(spark, scratch_dir, "*.pdf")
     docs = manifest_columns(files, companies)
     rows = {r["stem"]: r for r in documents_to_text(docs, lambda b: bytes(b).decode("utf-8")).collect()}
-    # The empty file is skipped by Spark's file scan.
-    assert set(rows) == {"2023_q2_abcd", "2022_q1_abcd"}
+    assert set(rows) == {"2023_q2_abcd", "2022_q1_abcd", "2021_q3_abcd"}
+    assert rows["2021_q3_abcd"]["markdown_text"] == "" and rows["2021_q3_abcd"]["error"] is None
+    assert [(r["length"], bytes(r["content"])) for r in files.where("length = 0").collect()] == [(0, b"")]
     assert rows["2023_q2_abcd"]["markdown_text"] == "# A\n| Net income | Q2 2023 | 1,000 |\n"
     assert rows["2022_q1_abcd"]["markdown_text"] == "" and rows["2022_q1_abcd"]["year"] == 2022
     assert binary_files(spark, scratch_dir, "*.pdf", content=False).columns == ["path", "modificationTime", "length"]
