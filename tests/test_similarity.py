@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lakekit.operators.similarity import first_words, rarest_first, similar_sets, words_of
+from lakekit.operators import similarity
+from lakekit.operators.similarity import first_words, lookups, rarest_first, similar_sets, words_of
 from lakekit.plans.matching import similar_products_of
 
 SETS = "id bigint, words array<string>"
@@ -26,6 +27,31 @@ def test_pairs_equal_those_of_a_full_comparison(spark, threshold):
     assert found == expected
 
 
+@pytest.mark.parametrize("few", [0.01, 2, 20])
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_every_similar_pair_has_one_choice_of_words_in_common(monkeypatch, threshold, few):
+    """However many words are looked up together, and however many sets have each."""
+    monkeypatch.setattr(similarity, "FEW_SETS", few)
+    draw = random.Random(3)
+    sets = [sorted(draw.sample(range(14), draw.randint(1, 10)), reverse=True) for _ in range(150)]
+    counts = {w: sum(w in s for s in sets) for w in range(14)}
+    sets = [sorted(s, key=lambda w: (counts[w], w)) for s in sets]
+    choices = [{(tuple(s[i] for i in places), other) for places, other in lookups([counts[w] for w in s], len(sets), threshold)} for s in sets]
+    for x, of_x in zip(sets, choices):
+        for y, of_y in zip(sets, choices):
+            shared = [w for w in x if w in y]
+            if len(shared) / len({*x, *y}) >= threshold:
+                met = [(words, other) for words, other in of_x if (words, len(x) if other else 0) in of_y and other in (0, len(y))]
+                assert len([w for w, other in met if list(w) == (shared if other else shared[: len(w)])]) == 1
+
+
+def test_common_words_are_looked_up_together():
+    """A word that many sets have is never looked up alone, a rare one always is."""
+    common = list(lookups([100_000] * 10, 1_000_000, 0.5))
+    assert all(len(places) > 1 for places, _ in common)
+    assert {places for places, _ in lookups([5] * 10, 1_000_000, 0.5)} == {(i,) for i in range(6)}
+
+
 def test_a_word_in_every_set_is_not_joined_on(spark):
     sets = [(i, ["the", f"a{i}", f"b{i}", f"c{i}"]) for i in range(300)]
     ordered = rarest_first(spark.createDataFrame(sets, SETS).withColumn("side", F.lit("left")))
