@@ -61,22 +61,32 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-class Vocabulary:
+class Tokens:
+    """Tokens as bytes and the special tokens, which is all that decoding needs."""
+
+    def __init__(self, file: dict):
+        self.ids = {self.as_bytes(token): i for token, i in file["model"]["vocab"].items()}
+        self.special = {token["content"]: token["id"] for token in file.get("added_tokens", [])}
+        self.bytes = {i: token for token, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
+
+    to_byte = {ord(letter): byte for byte, letter in byte_letters().items()}
+
+    def as_bytes(self, token: str) -> bytes:
+        return token.translate(self.to_byte).encode("latin-1")
+
+
+class Vocabulary(Tokens):
     """Tokens as bytes, the merge that forms each of them, and the special tokens."""
 
     def __init__(self, spec: str):
         file = json.loads(spec)
-        to_byte = {ord(letter): byte for byte, letter in byte_letters().items()}
-        as_bytes = lambda token: token.translate(to_byte).encode("latin-1")
-        self.ids = {as_bytes(token): i for token, i in file["model"]["vocab"].items()}
-        self.special = {token["content"]: token["id"] for token in file.get("added_tokens", [])}
-        self.bytes = {i: token for token, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        super().__init__(file)
         self.longest = max(map(len, self.ids))
         #: (left, right) -> rank, and token -> (left, right, rank).
         self.ranks: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(file["model"]["merges"]):
-            left, right = map(as_bytes, merge.split(" ") if isinstance(merge, str) else merge)
+            left, right = map(self.as_bytes, merge.split(" ") if isinstance(merge, str) else merge)
             pair = self.ids[left], self.ids[right]
             self.ranks[pair] = rank
             self.parts.setdefault(self.ids[left + right], (*pair, rank))
@@ -286,11 +296,18 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", ids: s
     return map_texts(docs, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], compute, keep_text)
 
 
-def token_bytes(vocabulary: Vocabulary) -> pa.Array:
+def token_bytes(vocabulary: Tokens) -> pa.Array:
     """The bytes of every id, by position; the last entry is empty and stands for ids outside the vocabulary."""
     return pa.array([vocabulary.bytes.get(i, b"") for i in range(max(vocabulary.bytes) + 2)], pa.binary())
 
 
+@lru_cache(maxsize=1)
+def decoding_table(spec: str) -> pa.Array:
+    """:func:`token_bytes` of a tokenizer's JSON text. A Python worker that only decodes keeps nothing else of it."""
+    file = json.loads(spec)
+    return token_bytes(Tokens(file))
+
+
 def decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The text of each array of ids."""
     flat = ids.flatten()
@@ -315,7 +332,7 @@ def decode_documents(docs: DataFrame, tokenizer: str, ids: str = "token_ids", te
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(text, T.StringType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        tokens = token_bytes(vocabulary_of(broadcast.value))
+        tokens = decoding_table(broadcast.value)
         for batch in batches:
             for start in range(0, batch.num_rows, DECODED_ROWS):
                 rows = batch.slice(start, DECODED_ROWS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -41,6 +42,14 @@ def test_decoding_restores_every_text(spark, tokenizer_path):
     assert len(rows) == len(TEXTS) and all(r["decoded"] == (r["text"] or "") for r in rows)
 
 
+def test_decoding_needs_no_merges(tokenizer_path):
+    """Workers that only decode keep the bytes of every id, not the merges, which take most of a tokenizer's memory."""
+    spec = json.loads(byte_bpe.read_tokenizer(tokenizer_path))
+    whole = byte_bpe.token_bytes(byte_bpe.Vocabulary(json.dumps(spec)))
+    del spec["model"]["merges"]
+    assert byte_bpe.decoding_table(json.dumps(spec)).equals(whole)
+
+
 def test_token_files_return_ids_and_offsets(spark, tokenizer_path, scratch_dir):
     library = Tokenizer.from_file(tokenizer_path)
     rows = [(None, "no id")] + [(7 * i - 50, t) for i, t in enumerate(TEXTS)]
