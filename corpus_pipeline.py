@@ -51,7 +51,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens`` and whether decoding the ids restores the text. Null and empty texts have no tokens."""
     tokenizer = read_tokenizer(tokenizer_file())
     encoded = encode_documents(docs.select("doc_id", "text"), tokenizer)
-    decoded = decode_documents(encoded, tokenizer)
+    # Spread anew, so that Python workers that encode and those that decode never take memory at the same time.
+    decoded = decode_documents(encoded.hint("rebalance"), tokenizer)
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 

@@ -45,3 +45,12 @@ def test_columns_named_like_helpers_pass_through(spark):
     cleaned = drop_leaks(drop_repeated_chunks(docs), item).orderBy("doc_id").collect()
     assert cleaned[0].asDict() == {"doc_id": 1, "text": "a b\nc d\ne f"} | dict.fromkeys(["id", "places", "LEAKS", "toxicity"], "mine")
     assert cleaned[1]["text"] == "x y"
+
+
+def test_encoding_and_decoding_run_one_after_the_other(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    decoding, encoding = (i for i, line in enumerate(plan.splitlines()) if "MapInArrow" in line)
+    assert any("Exchange" in line for line in plan.splitlines()[decoding:encoding])
+    assert all(r["restored"] for r in tokens.collect())
