@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ from lakekit.plans.commerce import (
     quarantined_events,
 )
 from lakekit.functions import ratio
-from lakekit.session import cut_lineage
+from lakekit.session import cut_lineage, reuse
 from lakekit.sources.files import SchemaMismatch, check_schema
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,8 @@ EVENT_SCHEMA = T.StructType(
 BRAND_BUCKETS = 64
 # Target rows per file when writing one hour of a batch's cleaned events.
 ROWS_PER_FILE = 1_000_000
+# Files of a drop whose schemas are read at the same time.
+SCHEMA_READERS = 16
 
 
 def _hour_key(c) -> F.Column:
@@ -170,12 +173,16 @@ class EventIngest:
 
     def check_drop(self, batch: DataFrame) -> str | None:
         """Why the batch's files do not match the declared schema, or None when they all do."""
-        for path in batch.inputFiles():
+
+        def mismatch(path: str) -> str | None:
             try:
                 check_schema(self.schema, self.spark.read.parquet(path).schema, f"file {path}")
             except SchemaMismatch as e:  # other errors stop the stream, which then tries the drop again
                 return str(e)
-        return None
+            return None
+
+        with ThreadPoolExecutor(SCHEMA_READERS) as readers:
+            return next(filter(None, readers.map(mismatch, batch.inputFiles())), None)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Write the drop under ``load_id = batch_id`` (replacing a partial earlier attempt)."""
@@ -254,9 +261,11 @@ class ClickstreamRefresh(EventIngest):
             self._merge_hours(purchase_sessions_of(touched), "purchase_sessions", PURCHASE_SCHEMA, hours)
             self._merge_hours(funnel_metrics(touched), "ecommerce_metrics_base", FUNNEL_SCHEMA, hours)
         purchases = clean.where(F.col("event_type") == F.lit("purchase"))
-        partials = purchases.groupBy("brand", "user_session").agg(
-            F.count("product_id").alias("products"),
-            F.sum(F.col("price").cast(MONEY)).cast("decimal(38,9)").alias("revenue"),
+        partials = reuse(
+            purchases.groupBy("brand", "user_session").agg(
+                F.count("product_id").alias("products"),
+                F.sum(F.col("price").cast(MONEY)).cast("decimal(38,9)").alias("revenue"),
+            )
         )
         self._overwrite(
             partials.withColumn("brand_bucket", _bucket("brand")).withColumn("load_id", load),

@@ -99,3 +99,15 @@ def test_approximate_session_stream_equals_batch_sketches(spark, sf, scratch_dir
     streamed = rows(read_approx_hourly_sessions(spark, f"{scratch_dir}/tables"))
     assert streamed == rows(approx_hourly_brand_sessions(spark, sf))
     assert any(r[1] is None for r in streamed)
+
+
+def test_schemas_of_a_drop_are_read_at_the_same_time(spark, scratch_dir, monkeypatch):
+    import threading
+
+    from lakekit.streaming import clickstream
+
+    together = threading.Barrier(4, timeout=30)  # breaks unless four files are checked at once
+    monkeypatch.setattr(clickstream, "check_schema", lambda *_: together.wait())
+    for _ in range(4):
+        spark.range(1).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/drop")
+    assert EventIngest(spark, f"{scratch_dir}/tables").check_drop(spark.read.parquet(f"{scratch_dir}/drop")) is None
