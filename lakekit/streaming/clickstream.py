@@ -345,7 +345,8 @@ def start_approx_hourly_sessions(
     sketches = approx_hourly_brand_sessions_of(clean_events(stream))
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        keyed = updated.withColumn("day_key", _day_key("event_hour"))
+        # Kept once: every further read would take the drop's events through the sketches again.
+        keyed = reuse(updated.withColumn("day_key", _day_key("event_hour")))
         days = [r["day_key"] for r in keyed.select("day_key").distinct().collect()]
         if not days:
             return

@@ -101,6 +101,20 @@ def test_approximate_session_stream_equals_batch_sketches(spark, sf, scratch_dir
     assert any(r[1] is None for r in streamed)
 
 
+def test_a_drop_passes_the_session_sketches_once(spark, scratch_dir):
+    from lakekit.streaming.clickstream import EVENT_SCHEMA, read_approx_hourly_sessions, start_approx_hourly_sessions
+
+    # Events made up for the test.
+    rows = [("2023-11-01 10:00:00 UTC", "view", i, None, f"brand{i % 3}", 1.0, i, f"session{i}") for i in range(30)]
+    run = lambda: start_approx_hourly_sessions(spark, f"{scratch_dir}/drops/*", f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+    for drop in range(2):
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/drops/d{drop}")
+        query = run()
+        query.awaitTermination()
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [30]
+    assert sorted((r["brand"], r["events"]) for r in read_approx_hourly_sessions(spark, f"{scratch_dir}/tables").collect()) == [(f"brand{i}", 20) for i in range(3)]
+
+
 def test_schemas_of_a_drop_are_read_at_the_same_time(spark, scratch_dir, monkeypatch):
     import threading
 
