@@ -11,10 +11,11 @@ Equal texts are put together first. Bands of the signatures deal the rest into
 buckets. In each bucket the texts that share most buckets with others, the
 likely originals, lead: all members of other classes are compared with them.
 A few such rounds settle all small buckets and join most members of large ones.
-What is left of the large buckets is compared in blocks of bounded size, inside
-tasks that return only the pairs whose finer signatures agree, so the pairs of
-a bucket are never listed and none is passed over. Every link is confirmed on
-the whole texts.
+A large bucket that stays apart after a round, as where texts only share a
+passage, is given no more leaders. What is left of the large buckets is
+compared in blocks of bounded size, inside tasks that return only the pairs
+whose finer signatures agree, so the pairs of a bucket are never listed and
+none is passed over. Every link is confirmed on the whole texts.
 """
 
 from __future__ import annotations
@@ -172,6 +173,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shared = keep(banded.join(size, "bucket").select("bucket", "node", "size"))
     members = keep(shared.join(shared.groupBy("node").agg(F.sum(F.col("size") - 1).alias("company")), "node").drop("size"))
     texts = rows.withColumnRenamed("doc_id", "node")
+    crowds = members.limit(0)
     for count in LEADERS:
         if members.isEmpty():
             break
@@ -186,10 +188,16 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         if not links.isEmpty():
             classes = join_classes(classes, links)
         rest = members.join(leaders.withColumnRenamed("leader", "node"), ["bucket", "node"], "left_anti")
-        split = rest.join(classes, "node").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = keep(rest.join(split.select("bucket"), "bucket"))
+        firsts = F.count_if(F.col("class") == F.col("node")).alias("firsts")
+        split = rest.join(classes, "node").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"), firsts).where("low < high")
+        # Where most members are the first of their class, leaders join few of them.
+        apart = (F.col("size") > sum(LEADERS)) & (F.col("firsts") > F.col("size") / 2)
+        members = keep(rest.join(split.select("bucket", apart.alias("apart")), "bucket"))
         if count == LEADERS[0]:
             texts = keep(texts.join(members.select("node").distinct(), "node", "left_semi"))
+        crowds = crowds.unionByName(members.where("apart").drop("apart"))
+        members = members.where("NOT apart").drop("apart")
+    members = crowds.unionByName(members)
     if not members.isEmpty():
         links = keep(similar_pairs(agreeing_in_blocks(members, classes, signed, texts), texts))
         if not links.isEmpty():

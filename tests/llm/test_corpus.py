@@ -77,6 +77,16 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert led == unled == dict(enumerate(label))
 
 
+def test_texts_that_share_a_passage_are_not_compared_with_many_leaders(spark, monkeypatch):
+    passage = " ".join(f"w{i}" for i in range(400))
+    texts = [(i, passage + "".join(f" x{i}y{j}" for j in range(90))) for i in range(300)] 
+    compared, agreeing = [], near_duplicates.agreeing
+    monkeypatch.setattr(near_duplicates, "agreeing", lambda pairs, signed: compared.append(pairs.count()) or agreeing(pairs, signed))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(300)}
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_near_duplicates_whose_differences_repeat(spark):
     """Pairs that share 0.89 of their distinct shingles, while the others occur 32 times each."""
     text = lambda pair, side: f"{words(10_000 * pair, 904)} {' '.join([words(10_000 * pair + 1000 * side, 50)] * 32)}"
