@@ -5,13 +5,15 @@ words. Comparing all pairs is avoided by an order from the rarest word to the
 most common one: similar sets must share one of their first few words, so only
 those are joined. Where such a word is common, sets must share the next word
 too, and so on until few sets can have them all. So the sets compared grow
-with the sets that there are, not with their square.
+with the sets that there are, not with their square. Of those, most are told
+apart by a few bits for each set, without a look at their words.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,9 +24,11 @@ from lakekit.session import reuse
 #: Parts that the rows of each word are spread over while word counts are attached.
 SALTS = 32
 #: Sets that words looked up together are expected to share, at most; else another word is looked up with them.
-FEW_SETS = 40
+FEW_SETS = 300
 #: Words looked up together, at most: bounds the choices of words in long sets of common words.
 MOST_WORDS = 6
+#: Choices of words that leave Python in one row, at most.
+CHOICES_PER_ROW = 10_000
 #: Keeps products such as 0.7 * 10 from being rounded up to the next whole number.
 ROUNDING = 1e-9
 
@@ -92,13 +96,35 @@ def first_words(sets: DataFrame, threshold: float, total: int | None = None) ->
             for start in range(0, len(batch), 500):
                 rows = []
                 for key, words, counts in batch.iloc[start : start + 500].itertuples(index=False):
-                    words = list(words)
-                    rows += [(key, words, [words[i] for i in places], places[-1] + 1, other) for places, other in lookups(list(counts), total, threshold)]
-                yield pd.DataFrame(rows, columns=["id", "words", "first", "place", "other"])
+                    choices = ([other, *places] for places, other in lookups(list(counts), total, threshold))
+                    rows += [(key, words, list(some)) for some in batched(choices, CHOICES_PER_ROW)]
+                yield pd.DataFrame(rows, columns=["id", "words", "choices"])
 
     kind = sets.schema["id"].dataType.simpleString()
-    found = sets.select("id", "words", "counts").mapInPandas(run, f"id {kind}, words array<string>, first array<string>, place int, other int")
-    return found.select("*", F.size("words").alias("size"), F.element_at("first", -1).alias("word"))
+    found = sets.select("id", "words", "counts").mapInPandas(run, f"id {kind}, words array<string>, choices array<array<int>>")
+    choices = found.select("id", "words", *word_bits("words"), F.explode("choices").alias("choice"))
+    places = F.slice("choice", F.lit(2), F.size("choice") - 1)
+    chosen = choices.withColumn("first", F.transform(places, lambda place: F.get("words", place)))
+    return chosen.select(
+        "id", "words", "low", "high", "first", (F.element_at("choice", -1) + 1).alias("place"), F.get("choice", F.lit(0)).alias("other"),
+        F.size("words").alias("size"), F.element_at("first", -1).alias("word"),
+    )
+
+
+def word_bits(words: str) -> list[Column]:
+    """``low`` and ``high``, 128 bits for a set: each word turns one of them over.
+
+    Two sets differ in at least as many words as their bits do.
+    """
+    def fold(half: int) -> Column:
+        def turn(bits: Column, word: Column) -> Column:
+            bit = F.pmod(F.xxhash64(word), F.lit(128)).cast("int")
+            own = F.when(F.floor(bit / 64) == half, 1).otherwise(0).cast("bigint")
+            return bits.bitwiseXOR(F.call_function("shiftleft", own, bit % 64))
+
+        return F.aggregate(words, F.lit(0).cast("bigint"), turn)
+
+    return [fold(0).alias("low"), fold(1).alias("high")]
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -116,8 +142,9 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     l, r = (first_words(sets.where(F.col("side") == side), threshold, total) for side in ("left", "right"))
     # Where no further word need be shared, each set must have the size that the other one looks for.
     wanted = F.when(F.col("other") > 0, F.col("size")).otherwise(0)
-    l = l.withColumn("left_size", wanted).withColumn("right_size", F.col("other")).alias("left")
-    r = r.withColumn("left_size", F.col("other")).withColumn("right_size", wanted).alias("right")
+    key = F.xxhash64("first", "left_size", "right_size")
+    l = l.withColumn("left_size", wanted).withColumn("right_size", F.col("other")).withColumn("key", key).alias("left")
+    r = r.withColumn("left_size", F.col("other")).withColumn("right_size", wanted).withColumn("key", key).alias("right")
 
     # A pair may meet at several choices of words; it counts where they are the first that both share. What comes after them limits what they can share.
     shared = F.array_intersect("left.words", "right.words")
@@ -125,9 +152,11 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     looked_up = F.size("left.first")
     most = looked_up + F.least(F.col("left.size") - F.col("left.place"), F.col("right.size") - F.col("right.place"))
     can_reach = most >= threshold / (1 + threshold) * both - ROUNDING
-    same = [F.col(f"left.{c}") == F.col(f"right.{c}") for c in ("first", "left_size", "right_size")]
-    met = l.join(r, [*same, can_reach])
+    differing = sum(F.bit_count(F.col(f"left.{c}").bitwiseXOR(F.col(f"right.{c}"))) for c in ("low", "high"))
+    can_match = differing <= (1 - threshold) / (1 + threshold) * both + ROUNDING
     first = (F.slice(shared, F.lit(1), looked_up) == F.col("left.first")) & ((F.col("left.other") == 0) | (F.size(shared) == looked_up))
     similarity = F.size(shared) / (both - F.size(shared))
-    pairs = met.where(first).select(F.col("left.id").alias("left_id"), F.col("right.id").alias("right_id"), similarity.alias("similarity"))
-    return pairs.where(F.col("similarity") >= threshold)
+    # The hash goes first, as numbers sort faster than lists of words. Words are compared last, only where sizes and bits allow a match.
+    same = [F.col(f"left.{c}") == F.col(f"right.{c}") for c in ("key", "first", "left_size", "right_size")]
+    met = l.join(r, [*same, can_reach & can_match & first & (similarity >= threshold)])
+    return met.select(F.col("left.id").alias("left_id"), F.col("right.id").alias("right_id"), similarity.alias("similarity"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakekit.operators import similarity
-from lakekit.operators.similarity import first_words, lookups, rarest_first, similar_sets, words_of
+from lakekit.operators.similarity import first_words, lookups, rarest_first, similar_sets, word_bits, words_of
 from lakekit.plans.matching import similar_products_of
 
 SETS = "id bigint, words array<string>"
@@ -58,6 +58,24 @@ def test_a_word_in_every_set_is_not_joined_on(spark):
     assert first_words(ordered, 0.5).where("word = 'the'").count() == 0
 
 
+def test_bits_tell_most_sets_apart_and_never_similar_ones(spark):
+    """Sets of 11 words that share two common ones are ruled out without comparing words."""
+    draw = random.Random(4)
+    sets = [["red", "lamp", *(f"w{draw.randrange(4000)}" for _ in range(9))] for _ in range(60)]
+    sets += [[*s[:9], "new", "large"] for s in sets]
+    sets = [sorted({*s}) for s in sets]
+    rows = spark.createDataFrame(list(enumerate(sets)), SETS).select("words", *word_bits("words")).collect()
+    apart, ruled_out = 0, 0
+    for i, x in enumerate(rows):
+        for y in rows[:i]:
+            differing = sum(((x[c] ^ y[c]) & (2**64 - 1)).bit_count() for c in ("low", "high"))
+            assert differing <= len({*x.words} ^ {*y.words})
+            if len({*x.words} & {*y.words}) <= 4:
+                apart += 1
+                ruled_out += differing > (len(x.words) + len(y.words)) / 3
+    assert ruled_out > 0.95 * apart > 0
+
+
 def test_titles_are_compared_by_their_words_alone(spark):
     """Letter case, order, extra white space and repeated ids change nothing; products without a price or words have no partner."""
     columns = "id bigint, title string, price double, words string"
