@@ -9,8 +9,8 @@ the batch touched:
   unparseable rows;
 * ``purchase_sessions`` and ``ecommerce_metrics_base`` (the hourly brand
   funnel) are recomputed for the hours the batch touched, late hours
-  included, from the clean table pruned to those hours, and merged into
-  their day partitions;
+  included, from those hours of the clean table, and merged into their day
+  partitions;
 * ``metrics_orders`` (per brand over all time) is recomputed for the brand
   buckets the batch touched from a compact state table of per (brand,
   session, load) partial sums, so distinct sessions stay exact across drops
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -67,7 +68,7 @@ EVENT_SCHEMA = T.StructType(
 
 # Brand state and metrics are spread over this many buckets; a batch rewrites only the buckets it touches.
 BRAND_BUCKETS = 64
-# Target rows per file when writing one hour of a batch's cleaned events.
+# Target rows per file when writing one day of a batch's cleaned events.
 ROWS_PER_FILE = 1_000_000
 # Files of a drop whose schemas are read at the same time.
 SCHEMA_READERS = 16
@@ -96,7 +97,6 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("user_session", T.StringType()),
     ]
 )
-HOUR_KEY = T.StructField("hour_key", T.StringType())
 DAY_KEY = T.StructField("day_key", T.StringType())
 LOAD_ID = T.StructField("load_id", T.LongType())
 BUCKET = T.StructField("brand_bucket", T.IntegerType())
@@ -241,23 +241,13 @@ class ClickstreamRefresh(EventIngest):
             return
         load = F.lit(batch_id).cast("bigint")
         clean = clean_events(stored)
-        # Rows per touched hour (one entry per hour) size the writers: a quiet hour gets one
-        # file, a hot hour as many writers as its rows need.
         counts = {r["k"]: r["n"] for r in clean.groupBy(_hour_key("event_hour").alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()}
         hours = list(counts)
         if hours:
-            writers = F.create_map(*[x for h, n in counts.items() for x in (F.lit(h), F.lit(max(1, math.ceil(n / ROWS_PER_FILE))))])
-            keyed = clean.withColumn("hour_key", _hour_key("event_hour"))
-            spread = F.pmod(F.xxhash64("user_session", "product_id", "user_id"), writers[F.col("hour_key")])
-            (
-                keyed.repartition("hour_key", spread)
-                .write.mode("overwrite")
-                .partitionBy("hour_key")
-                .parquet(self.path(f"ecommerce_clean/load_id={batch_id}"))
-            )
+            clean = self._store_clean(clean, batch_id, counts)
         self._overwrite(quarantined_events(stored).withColumn("load_id", load), "ecommerce_quarantine", ["load_id"])
         if hours:
-            touched = self.clean().where(F.col("hour_key").isin(hours))
+            touched = self._clean_hours(hours)
             self._merge_hours(purchase_sessions_of(touched), "purchase_sessions", PURCHASE_SCHEMA, hours)
             self._merge_hours(funnel_metrics(touched), "ecommerce_metrics_base", FUNNEL_SCHEMA, hours)
         purchases = clean.where(F.col("event_type") == F.lit("purchase"))
@@ -281,6 +271,36 @@ class ClickstreamRefresh(EventIngest):
             )
             self._overwrite(metrics, "metrics_orders", ["brand_bucket"])
 
+    def _store_clean(self, clean: DataFrame, batch_id: int, counts: dict[str, int]) -> DataFrame:
+        """Write the batch's cleaned events, ``counts`` of them per hour, into a folder per day; returns the stored rows.
+
+        A quiet day gets one file, a busy one as many as its rows need. Rows
+        are in order of time, so that readers of some hours can skip the rest.
+        """
+        days: Counter[str] = Counter()
+        for hour, n in counts.items():
+            days[hour[:8]] += n
+        busy = {day: math.ceil(n / ROWS_PER_FILE) for day, n in days.items() if n > ROWS_PER_FILE}
+        files = F.lit(1)
+        if busy:
+            files = F.coalesce(F.create_map(*[F.lit(x) for entry in busy.items() for x in entry])[F.col("day_key")], files)
+        spread = F.pmod(F.xxhash64("user_session", "product_id", "user_id"), files)
+        target = self.path(f"ecommerce_clean/load_id={batch_id}")
+        (
+            clean.withColumn("day_key", _day_key("event_hour"))
+            .repartition("day_key", spread)
+            .sortWithinPartitions("day_key", "event_hour")
+            .write.mode("overwrite")
+            .partitionBy("day_key")
+            .parquet(target)
+        )
+        return self.spark.read.schema(_with(CLEAN_SCHEMA, DAY_KEY)).parquet(target)
+
+    def _clean_hours(self, hours: list[str]) -> DataFrame:
+        """Cleaned events of all loads in the given hours."""
+        starts = [F.to_timestamp(F.lit(h), "yyyyMMddHH") for h in hours]
+        return self.clean().where(F.col("day_key").isin(sorted({h[:8] for h in hours})) & F.col("event_hour").isin(starts))
+
     def _merge_hours(self, recomputed: DataFrame, name: str, schema: T.StructType, hours: list[str]) -> None:
         """Replace the touched hours of ``name`` by ``recomputed``, keeping the other hours of those days."""
         days = sorted({h[:8] for h in hours})
@@ -294,7 +314,7 @@ class ClickstreamRefresh(EventIngest):
         self._overwrite(merged, name, ["day_key"])
 
     def clean(self) -> DataFrame:
-        return self.spark.read.schema(_with(CLEAN_SCHEMA, LOAD_ID, HOUR_KEY)).parquet(self.path("ecommerce_clean"))
+        return self.spark.read.schema(_with(CLEAN_SCHEMA, LOAD_ID, DAY_KEY)).parquet(self.path("ecommerce_clean"))
 
     def purchase_sessions(self) -> DataFrame:
         return self.spark.read.schema(_with(PURCHASE_SCHEMA, DAY_KEY)).parquet(self.path("purchase_sessions")).drop("day_key")

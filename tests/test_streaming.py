@@ -45,6 +45,24 @@ def test_clickstream_refresh_equals_batch(spark, sf, scratch_dir):
     assert job.events().count() == spark.read.parquet(f"{sf}/shop_events.parquet").count()
 
 
+def test_cleaned_events_have_a_folder_per_day_and_late_ones_count(spark, scratch_dir, monkeypatch):
+    from lakekit.streaming import clickstream
+
+    monkeypatch.setattr(clickstream, "ROWS_PER_FILE", 30)
+    job = ClickstreamRefresh(spark, f"{scratch_dir}/tables")
+    # Events made up for the test: two quiet days of 24 events and a busy one of 96, then a late event.
+    event = lambda day, hour, i: (f"2023-11-{day:02d} {hour:02d}:10:00 UTC", "purchase", i, None, "b", 2.0, i, f"s{i}")
+    rows = [event(day, hour, i) for day, n in ((1, 1), (2, 4), (3, 1)) for hour in range(24) for i in range(n)]
+    for load, drop in enumerate([rows, [event(1, 5, 7)]]):
+        job.process_batch(spark.createDataFrame(drop, clickstream.EVENT_SCHEMA), load)
+    files = [f.split("ecommerce_clean/")[1].rsplit("/", 1)[0] for f in job.clean().inputFiles()]
+    assert {*files} == {*(f"load_id=0/day_key=2023110{d}" for d in (1, 2, 3)), "load_id=1/day_key=20231101"}
+    assert len(files) <= 1 + 4 + 1 + 1
+    assert [(r["total_orders"], r["total_revenue"]) for r in job.daily_kpis().orderBy("date").collect()] == [(25, 50.0), (96, 192.0), (24, 48.0)]
+    assert sorted(r["orders"] for r in job.hourly_kpis().collect()) == [1] * 47 + [2] + [4] * 24
+    assert sorted((r["brand"], r["revenue"]) for r in job.brand_daily_funnel().collect()) == [("b", 48.0), ("b", 50.0), ("b", 192.0)]
+
+
 def test_drop_with_wrong_schema_is_rejected_whole(spark, sf, scratch_dir):
     ingest = EventIngest(spark, f"{scratch_dir}/tables")
     run = lambda: ingest.start(f"{scratch_dir}/drops/*", f"{scratch_dir}/checkpoint").awaitTermination()
